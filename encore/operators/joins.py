@@ -1,0 +1,29 @@
+"""Joins against a side that is usually small.
+
+Such a side is broadcast only after a count proves it small; otherwise the
+join stays a shuffle join, where adaptive execution can split a hot key.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side we broadcast: a few columns of this many rows stay in the tens
+# of megabytes on every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialize ``df`` and hint it for broadcast if it has at most ``max_rows`` rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when its size allows."""
+    return big.join(bounded_side(small, max_rows), on, how)
