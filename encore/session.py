@@ -47,7 +47,15 @@ def local_session(app_name: str = "encore", cores: str = "*", partitions: int =
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def run_key(*parts: str) -> str:
+    """A short stable folder name for the inputs a job ran on."""
+    import hashlib
+
+    return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
