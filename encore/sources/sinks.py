@@ -62,7 +62,16 @@ def json_arrays(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "emptyValue": '""'}
+# Keys are compared exactly as stored, so no white space may be trimmed, and
+# an empty string must stay distinct from a null.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quoteAll": "false",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
