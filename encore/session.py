@@ -59,3 +59,14 @@ def run_key(*parts: str) -> str:
     import hashlib
 
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
+
+
+def ship_with_tasks(module) -> None:
+    """Send the code of ``module`` along with every task that calls into it.
+
+    Functions that run inside Pandas UDFs are then serialized by value, so
+    executors run them without this package being installed there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
