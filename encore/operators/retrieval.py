@@ -8,7 +8,10 @@ the group sizes, so no task holds more than ``max_users × max_items`` scores,
 however large or skewed a group is. Each user's per-chunk lists (at most
 k per chunk) are merged by a per-user top-k that Spark limits map-side.
 
-Ties are broken by ascending item key (code-point order), everywhere.
+Ranking uses scores rounded to 9 significant digits, so scores within about
+1e-9 of each other tie, whichever order a matrix product added them in; ties
+go to the smaller item key (code-point order), everywhere. Reported scores
+are not rounded.
 """
 
 from __future__ import annotations
@@ -32,6 +35,17 @@ MAX_ITEMS_PER_BLOCK = 8192
 USER_BATCH = 256
 
 
+RANK_DIGITS = 9
+
+
+def rank_key(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded to ``RANK_DIGITS`` significant digits, for ordering only."""
+    mag = np.abs(scores)
+    exp = np.floor(np.log10(np.where(mag > 0, mag, 1.0)))
+    scale = 10.0 ** (RANK_DIGITS - 1 - exp)
+    return np.round(scores * scale) / scale
+
+
 def top_k_indices(scores: np.ndarray, k: int) -> np.ndarray:
     """Column indices of each row's ``k`` largest scores, best first.
 
@@ -62,7 +76,7 @@ def top_k_indices(scores: np.ndarray, k: int) -> np.ndarray:
 def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
                  user_col: str, item_col: str) -> pd.DataFrame:
     empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="object"),
-                          "score": pd.Series([], dtype="float64")})
+                          "score": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
     if users.empty or items.empty:
         return empty
     items = items.sort_values(item_col, kind="stable")
@@ -79,13 +93,15 @@ def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
         s = u @ iv.T
         if metric == "cosine":
             s = s / np.outer(unorm[start:start + USER_BATCH], inorm)
-        top = top_k_indices(s, k)
+        q = rank_key(s)
+        top = top_k_indices(q, k)
         rows = np.repeat(np.arange(len(u)), top.shape[1])
         cols = top.reshape(-1)
         parts.append(pd.DataFrame({
             user_col: ids[start:start + USER_BATCH][rows],
             item_col: keys[cols],
             "score": s[rows, cols],
+            "rank_score": q[rows, cols],
         }))
     return pd.concat(parts, ignore_index=True) if parts else empty
 
@@ -141,6 +157,7 @@ def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot
         T.StructField(user_col, T.LongType()),
         T.StructField(item_col, T.StringType()),
         T.StructField("score", T.DoubleType()),
+        T.StructField("rank_score", T.DoubleType()),
     ])
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -160,8 +177,8 @@ def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: st
     An item found through several groups counts once. The per-user rank is
     a window limit, which Spark applies inside each task before shuffling.
     """
-    uniq = cands.groupBy(user_col, item_col).agg(F.max("score").alias("score"))
-    w = Window.partitionBy(user_col).orderBy(F.desc("score"), F.asc(item_col))
+    uniq = cands.groupBy(user_col, item_col).agg(F.max("score").alias("score"), F.max("rank_score").alias("_q"))
+    w = Window.partitionBy(user_col).orderBy(F.desc("_q"), F.asc(item_col))
     return (
         uniq.withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= k)
