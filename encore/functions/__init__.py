@@ -6,6 +6,7 @@ from encore.functions.columns import (
     cosine,
     damped_ratio,
     dot,
+    invalid_reason,
     is_zero_vector,
     norm,
     unit_hash,
@@ -17,6 +18,7 @@ __all__ = [
     "cosine",
     "damped_ratio",
     "dot",
+    "invalid_reason",
     "is_zero_vector",
     "norm",
     "unit_hash",

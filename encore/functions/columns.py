@@ -74,3 +74,17 @@ def average_precision(hit_positions: Column | str, n_truth: Column | str, k: int
 def array_json(a: Column | str) -> Column:
     """An array as compact JSON text."""
     return F.to_json(_col(a))
+
+
+def invalid_reason() -> Column:
+    """The first rule a listen breaks, or null for a valid listen.
+
+    Only missing values are invalid: odd spellings and odd times are kept,
+    since keys are compared exactly as stored.
+    """
+    return (
+        F.when(F.col("user_id").isNull(), F.lit("null_user"))
+        .when(F.col("recording_msid").isNull(), F.lit("null_track"))
+        .when(F.col("recording_msid") == "", F.lit("empty_track"))
+        .when(F.col("timestamp").isNull(), F.lit("null_time"))
+    )

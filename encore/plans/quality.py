@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import TIME, TRACK, USER
+from encore.functions import invalid_reason
 from encore.session import job_dir, run_key
 from encore.sources import sinks
 from encore.sources.tables import Tables
@@ -19,20 +20,6 @@ PLACEHOLDER_BEFORE = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 FUTURE_FROM = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def invalid_reason():
-    """The first rule a listen breaks, or null for a valid listen.
-
-    Only missing values are invalid: odd spellings and odd times are kept,
-    since keys are compared exactly as stored.
-    """
-    return (
-        F.when(F.col(USER).isNull(), F.lit("null_user"))
-        .when(F.col(TRACK).isNull(), F.lit("null_track"))
-        .when(F.col(TRACK) == "", F.lit("empty_track"))
-        .when(F.col(TIME).isNull(), F.lit("null_time"))
-    )
-
-
 def quarantine(log: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
     """``(valid rows unchanged, invalid rows with source and reason)``."""
     tagged = log.withColumn("reason", invalid_reason())
