@@ -193,3 +193,14 @@ def test_ann_recall_report_shape(spark, small_dir):
                                  WHERE list_bool_or(list_transform(features, lambda x: x <> 0))""")["n"][0]
     assert r["n_users"] == n_users and r["k"] == 10
     assert r["recall"] >= 0.9 and 0 < r["candidate_share"] <= 1
+
+
+def test_als_warp_comparison_scores_both_models_on_the_same_users(spark, small_dir):
+    from encore.plans import comparison
+
+    got = _pdf(comparison.als_warp_comparison(spark, small_dir)).set_index("model")
+    assert sorted(got.index) == ["als", "warp"]
+    assert got["n_users"].nunique() == 1 and got["n_users"].iloc[0] > 0
+    assert ((got["map"] >= 0) & (got["map"] <= 1)).all()
+    assert ((got["precision"] >= 0) & (got["precision"] <= 1)).all()
+    assert (got["k"] == 100).all() and (got["rank"] == 10).all()

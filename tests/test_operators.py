@@ -171,3 +171,35 @@ def test_frames_from_pandas_roundtrip(spark):
     pdf = pd.DataFrame({"user_id": [1, 2], "recording_msid": ["x", None], "timestamp": [T0, None]})
     log = spark.createDataFrame(pdf, LISTENS)
     assert log.where(F.col("recording_msid").isNull()).count() == 1
+
+
+def test_compare_lists_matches_brute_force(spark):
+    from encore.plans.comparison import compare_lists
+
+    rng = random.Random(11)
+    items = [f"t{i}" for i in range(30)]
+    users = list(range(1, 41))
+    truth = {u: set(rng.sample(items, rng.randint(1, 8))) for u in users}
+    lists = {}
+    for m in ("a", "b"):
+        for u in users:
+            # Some users get no list from a model; they still count, with 0.
+            if rng.random() < 0.15:
+                continue
+            lists[(m, u)] = rng.sample(items, 10)
+    list_rows = [(m, u, p, it) for (m, u), ranked in lists.items() for p, it in enumerate(ranked, start=1)]
+    truth_rows = [(u, it) for u, s in truth.items() for it in s]
+    scored = users[:35]
+    got = compare_lists(
+        spark.createDataFrame(list_rows, "model string, user_id bigint, position int, recording_msid string"),
+        ["a", "b"],
+        spark.createDataFrame(truth_rows, "user_id bigint, recording_msid string"),
+        spark.createDataFrame([(u,) for u in scored] + [(scored[0],)], "user_id bigint"),
+        k=5, list_length=5,
+    ).toPandas().set_index("model")
+    for m in ("a", "b"):
+        aps = [_ap(lists.get((m, u), []), truth[u], 5) for u in scored]
+        precs = [len(set(lists.get((m, u), [])[:5]) & truth[u]) / 5 for u in scored]
+        assert got.loc[m, "n_users"] == len(scored)
+        assert abs(got.loc[m, "map"] - sum(aps) / len(aps)) < 1e-12
+        assert abs(got.loc[m, "precision"] - sum(precs) / len(precs)) < 1e-12
