@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.session import job_dir, run_key
@@ -47,6 +47,42 @@ SELECT run_id, rank, reg, alpha, map, logged_at FROM r WHERE i = 1
 """
 
 
+def rank_curve(trials: DataFrame) -> DataFrame:
+    """Per run and rank: the best (reg, alpha), its score, and the gain over the
+    best of the next smaller rank in the same run.
+
+    The best trial is picked as in :func:`best_trials`, per (run, rank). The
+    window that finds the previous rank holds one row per rank of a run, so
+    it stays as small as the grid.
+    """
+    cand = scored(trials.distinct())
+    pick = F.min(F.struct((-F.col("map")).alias("neg_map"), "logged_at", "reg", "alpha", "map")).alias("b")
+    best = cand.groupBy("run_id", "rank").agg(pick, F.count(F.lit(1)).alias("n_trials"))
+    prev = F.lag("b.map").over(Window.partitionBy("run_id").orderBy("rank"))
+    return best.select(
+        "run_id", "rank", "b.reg", "b.alpha", "b.map", "n_trials", (F.col("b.map") - prev).alias("gain"),
+    )
+
+
+def als_rank_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation MAP of the best (reg, alpha) at each rank, with the gain over
+    the next smaller rank: where larger ranks stop paying off."""
+    return rank_curve(Tables(spark, tables_dir).trial_results())
+
+
+ALS_RANK_CURVE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM trial_results
+           WHERE split = 'valid' AND rank > 0 AND map IS NOT NULL AND NOT isnan(map)),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, rank ORDER BY map DESC, logged_at, reg, alpha) AS i,
+             count(*) OVER (PARTITION BY run_id, rank) AS n_trials
+      FROM c),
+b AS (SELECT run_id, rank, reg, alpha, map, n_trials FROM r WHERE i = 1)
+SELECT run_id, rank, reg, alpha, map, n_trials,
+       map - lag(map) OVER (PARTITION BY run_id ORDER BY rank) AS gain
+FROM b
+"""
+
+
 def leaderboard(trials: DataFrame) -> DataFrame:
     """Per parameter setting: trials, failures, best and mean score, runs."""
     valid = trials.distinct().where(F.col("split") == "valid")
