@@ -204,3 +204,12 @@ def test_als_warp_comparison_scores_both_models_on_the_same_users(spark, small_d
     assert ((got["map"] >= 0) & (got["map"] <= 1)).all()
     assert ((got["precision"] >= 0) & (got["precision"] <= 1)).all()
     assert (got["k"] == 100).all() and (got["rank"] == 10).all()
+
+
+def test_cohort_warm_coverage_laws(spark, small_dir):
+    from encore.plans import als
+
+    got = _pdf(als.cohort_warm_coverage(spark, small_dir))
+    assert len(got) > 0 and got["user_id"].is_unique
+    assert ((got["n_warm"] >= 0) & (got["n_warm"] <= got["n_valid"]) & (got["n_valid"] > 0)).all()
+    assert (abs(got["warm_share"] - got["n_warm"] / got["n_valid"]) < 1e-12).all()

@@ -203,3 +203,25 @@ def test_compare_lists_matches_brute_force(spark):
         assert got.loc[m, "n_users"] == len(scored)
         assert abs(got.loc[m, "map"] - sum(aps) / len(aps)) < 1e-12
         assert abs(got.loc[m, "precision"] - sum(precs) / len(precs)) < 1e-12
+
+
+def test_warm_coverage_matches_brute_force(spark):
+    from encore.plans.als import warm_coverage
+
+    train = [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (2, "c"), (4, "d")]
+    # User 3 never trained; user 1 repeats a validation pair; "z" is cold.
+    valid = [(1, "a"), (1, "a"), (1, "z"), (2, "d"), (3, "b"), (3, "y"), (5, "q")]
+    got = warm_coverage(
+        spark.createDataFrame(train, "user_id bigint, recording_msid string"),
+        spark.createDataFrame(valid, "user_id bigint, recording_msid string"),
+    ).toPandas().set_index("user_id")
+    train_tracks = {t for _, t in train}
+    train_users = {u for u, _ in train}
+    for u in {u for u, _ in valid}:
+        truth = {t for v, t in valid if v == u}
+        warm = truth & train_tracks
+        r = got.loc[u]
+        assert r["n_valid"] == len(truth) and r["n_warm"] == len(warm)
+        assert abs(r["warm_share"] - len(warm) / len(truth)) < 1e-12
+        assert bool(r["user_known"]) == (u in train_users)
+    assert len(got) == len({u for u, _ in valid})
