@@ -68,7 +68,9 @@ def _write_prepared(pairs: DataFrame, dictionary: DataFrame, out: str) -> DataFr
     saved = spark.read.parquet(f"{out}/track_dictionary")
     encoded = pairs.join(saved, TRACK)  # every key of `pairs` is in the dictionary
     encoded = encoded.select("split", USER, TRACK, F.col(TRACK_ID).cast("long").alias(TRACK_ID), "count")
-    encoded.repartition("split", USER).write.mode("overwrite").partitionBy("split").parquet(f"{out}/pairs")
+    # Clustered by (split, user) like a repartition, but adaptive execution may
+    # split a partition that one heavy user makes too large.
+    encoded.hint("rebalance", "split", USER).write.mode("overwrite").partitionBy("split").parquet(f"{out}/pairs")
     return sinks.read_partitioned(spark, f"{out}/pairs", PREPARED)
 
 

@@ -25,14 +25,16 @@ def write_partitioned(df: DataFrame, path: str, by: str = "user_id", buckets: in
 
     With ``buckets=None`` the table is partitioned by the raw ``by`` column
     (one folder per value), as small tables sometimes want. Rows are clustered
-    by the partition value first so each task writes few files.
+    by the partition value first so each task writes few files; the clustering
+    is a rebalance, so adaptive execution splits a partition that a heavy user
+    or a large bucket makes too big instead of writing it from one task.
     """
     if buckets is None:
-        out = df.repartition(by).sortWithinPartitions(by)
+        out = df.hint("rebalance", by).sortWithinPartitions(by)
         out.write.mode("overwrite").partitionBy(by).parquet(path)
         return
     out = df.withColumn(BUCKET_COL, user_bucket(by, buckets))
-    out = out.repartition(BUCKET_COL).sortWithinPartitions(BUCKET_COL, by)
+    out = out.hint("rebalance", BUCKET_COL).sortWithinPartitions(BUCKET_COL, by)
     out.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
 
 
