@@ -96,7 +96,7 @@ def link_chunks(left: pd.DataFrame, right: pd.DataFrame | None, block: int, cosi
         if found.any():
             wide = np.zeros((len(found), n), bool)
             wide[:, shift:] = found
-            near[i:i + step] |= np.packbits(wide, axis=1)
+            near[i:i + len(found)] |= np.packbits(wide, axis=1)
             if right is not None:
                 other = np.zeros((n - shift, n), bool)
                 other[:, i:i + len(found)] = found.T
