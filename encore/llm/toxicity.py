@@ -37,10 +37,12 @@ WEIGHTS = np.array([DECAY ** (last - 2) for _, last in GAPS])
 
 @dataclass(frozen=True)
 class Fit:
-    """Bounds of the training: texts per class in the sample, landmarks, and the similarity that counts."""
+    """Bounds of the training: texts per class in the sample, landmarks and the similarity below which they
+    count as distinct, and the similarity from which a word counts."""
 
-    texts_per_class: int = 1500
+    texts_per_class: int = 2000
     landmarks: int = 48
+    distinct: float = 0.7
     floor: float = 0.45
     penalty: float = 1e-3
     steps: int = 600
@@ -98,18 +100,24 @@ class Similarity:
                 np.add.at(self.table[:, i], word[gap], weight / max(norm, 1e-9))
         self.table[0] = 0
         self.used = self.table.any(1)
+        self.most = self.table.max(1).astype(np.float32)
         self.rows = [np.zeros(self.size)]
         self.known = Remembered(self.number)
 
     def vectors(self, words: list[str]) -> np.ndarray:
         codes = subsequences(words)
-        word, gap, place = np.nonzero(self.used[codes])
+        # No landmark shares more with a word than the best one for each subsequence, and a word's norm is
+        # at least that of its subsequences taken as different: few words can pass the floor.
+        shared = self.most[codes].sum(2) @ WEIGHTS
+        least = np.sqrt((codes > 0).sum(2) @ WEIGHTS ** 2)
+        near = np.flatnonzero(shared > self.floor * least)
         out = np.zeros((len(words), self.size))
+        codes = codes[near]
+        word, gap, place = np.nonzero(self.used[codes])
         if len(word):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            shared = self.table[codes[word, gap, place]] * WEIGHTS[gap][:, None]
-            near = word[first]
-            out[near] = np.add.reduceat(shared, first) / np.maximum(norms(codes[near]), 1e-9)[:, None]
+            parts = self.table[codes[word, gap, place]] * WEIGHTS[gap][:, None]
+            out[near[word[first]]] = np.add.reduceat(parts, first) / np.maximum(norms(codes[word[first]]), 1e-9)[:, None]
         return np.maximum(out - self.floor, 0)
 
     def number(self, new: list[str]) -> list[int]:
@@ -163,8 +171,15 @@ def choose_landmarks(sample: DataFrame, how: Fit) -> tuple[str, ...]:
     rate = lambda label: F.sum(F.when(F.col("toxic") == label, 1).otherwise(0)) / n[label]
     counted = sample.select("toxic", F.explode(letters("text")).alias("word")).groupBy("word").agg(
         rate(1).alias("bad"), rate(0).alias("good"))
-    top = counted.orderBy((F.col("bad") - 3 * F.col("good")).desc(), "word").limit(how.landmarks).collect()
-    return tuple(row["word"] for row in top)
+    top = counted.orderBy((F.col("bad") - 3 * F.col("good")).desc(), "word").limit(8 * how.landmarks).collect()
+    words = [row["word"] for row in top]
+    alike = Similarity(tuple(words), 0.0).vectors(words)
+    chosen: list[int] = []
+    for i in range(len(words)):
+        # Forms of one word would take the place of others.
+        if len(chosen) < how.landmarks and not (alike[i, chosen] > how.distinct).any():
+            chosen.append(i)
+    return tuple(words[i] for i in chosen)
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, kernel: np.ndarray, how: Fit) -> tuple[np.ndarray, float]:
