@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.storage import saved
 from encore.llm.word_pieces import word_pieces
-from encore.llm.words import Remembered, chunks, in_groups
+from encore.llm.words import chunks, in_groups
 
 WINDOW = 4096
 END_ID = 2
@@ -148,7 +148,7 @@ def pack(
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Remembered(word_pieces(vocabulary).encode_chunks)
+        known = word_pieces(vocabulary).chunks
         task, windows, ranks = TaskContext.get().partitionId(), 0, np.zeros(window, np.int64)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:

@@ -48,6 +48,7 @@ class WordPieces:
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words = Remembered(self.merge, 150_000)
+        self.chunks = Remembered(self.encode_chunks, 350_000)
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word or special string, as little-endian 32-bit numbers."""
