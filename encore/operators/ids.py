@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import TIME, TRACK, TRACK_ID, USER
-from encore.operators.joins import join_bounded
 
 ID_BUCKETS = 4096
 
@@ -46,12 +45,12 @@ def track_dictionary(keys: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
 
 def encode(df: DataFrame, dictionary: DataFrame, key: str = TRACK, id_col: str = TRACK_ID) -> DataFrame:
     """Swap the string key for its numeric id; rows with unknown keys drop out."""
-    return join_bounded(df, dictionary.select(key, id_col), key, "inner").drop(key)
+    return df.join(dictionary.select(key, id_col), key).drop(key)
 
 
 def decode(df: DataFrame, dictionary: DataFrame, key: str = TRACK, id_col: str = TRACK_ID) -> DataFrame:
     """Map numeric ids back to their keys through a one-to-one dictionary."""
-    return join_bounded(df, dictionary.select(key, id_col), id_col, "inner")
+    return df.join(dictionary.select(key, id_col), id_col)
 
 
 def extend_dictionary(saved: DataFrame, keys: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
@@ -127,6 +126,5 @@ def compact_matrix(counts: DataFrame, buckets: int = ID_BUCKETS) -> tuple[DataFr
     """
     user_index = dense_ids(counts, USER, "user_idx", buckets)
     item_index = dense_ids(counts, TRACK, "item_idx", buckets)
-    entries = join_bounded(counts, user_index, USER)
-    entries = join_bounded(entries, item_index, TRACK)
+    entries = counts.join(user_index, USER).join(item_index, TRACK)
     return entries.select(USER, TRACK, "count", "user_idx", "item_idx"), user_index, item_index

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import TRACK, USER
-from encore.operators.joins import join_bounded
 
 MIN_INTERACTIONS = 50
 
@@ -33,7 +32,7 @@ def active_users(log: DataFrame, min_interactions: int = MIN_INTERACTIONS) -> Da
 
 def keep_users(log: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of ``log`` whose user is in ``users`` (a semi join; rows unchanged)."""
-    return join_bounded(log, users.select(USER), USER, "left_semi")
+    return log.join(users.select(USER), USER, "left_semi")
 
 
 def active_listens(log: DataFrame, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
