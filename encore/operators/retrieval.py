@@ -8,10 +8,9 @@ the group sizes, so no task holds more than ``max_users × max_items`` scores,
 however large or skewed a group is. Each user's per-chunk lists (at most
 k per chunk) are merged by a per-user top-k that Spark limits map-side.
 
-Ranking uses scores rounded to 9 significant digits, so scores within about
-1e-9 of each other tie, whichever order a matrix product added them in; ties
-go to the smaller item key (code-point order), everywhere. Reported scores
-are not rounded.
+Scores are tied when neighbours in order differ by less than one part in 10⁹,
+so the order in which a matrix product added them does not matter; ties go to
+the smaller item key (code-point order), everywhere.
 """
 
 from __future__ import annotations
@@ -35,48 +34,41 @@ MAX_ITEMS_PER_BLOCK = 8192
 USER_BATCH = 256
 
 
-RANK_DIGITS = 9
-
-
-def rank_key(scores: np.ndarray) -> np.ndarray:
-    """Scores rounded to ``RANK_DIGITS`` significant digits, for ordering only."""
-    mag = np.abs(scores)
-    exp = np.floor(np.log10(np.where(mag > 0, mag, 1.0)))
-    scale = 10.0 ** (RANK_DIGITS - 1 - exp)
-    return np.round(scores * scale) / scale
+TIE = 1e-9
 
 
 def top_k_indices(scores: np.ndarray, k: int) -> np.ndarray:
     """Column indices of each row's ``k`` largest scores, best first.
 
-    Columns are assumed sorted by item key, so equal scores resolve to the
+    Columns are assumed sorted by item key, so tied scores resolve to the
     smaller column index (the smaller key).
     """
     n = scores.shape[1]
     kk = min(k, n)
-    if kk == 0:
-        return np.empty((scores.shape[0], 0), dtype=np.int64)
-    if kk < n:
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-    else:
-        part = np.tile(np.arange(n), (scores.shape[0], 1))
     out = np.empty((scores.shape[0], kk), dtype=np.int64)
-    for r in range(scores.shape[0]):
-        row = scores[r]
-        cand = part[r]
-        if kk < n:
-            # Pull in every column tied with the k-th score so the key order decides.
-            edge = row[cand].min()
-            cand = np.nonzero(row >= edge)[0]
-        order = np.lexsort((cand, -row[cand]))[:kk]
-        out[r] = cand[order]
+    if kk == 0:
+        return out
+    edges = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+    for r, (row, edge) in enumerate(zip(scores, edges)):
+        # Pull in every column tied with the k-th score, directly or through others.
+        cand = np.flatnonzero(row >= edge)
+        while True:
+            wider = np.flatnonzero(row > edge - TIE * abs(edge))
+            if len(wider) <= len(cand):
+                break
+            cand, edge = wider, row[wider].min()
+        cand = cand[np.argsort(-row[cand], kind="stable")]
+        s = row[cand]
+        gap = s[:-1] - s[1:] >= TIE * np.maximum(np.abs(s[:-1]), np.abs(s[1:]))
+        group = np.append(0, np.cumsum(gap & (s[:-1] > s[1:])))
+        out[r] = cand[np.lexsort((cand, group))[:kk]]
     return out
 
 
 def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
                  user_col: str, item_col: str) -> pd.DataFrame:
     empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="object"),
-                          "score": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
+                          "score": pd.Series([], dtype="float64")})
     if users.empty or items.empty:
         return empty
     items = items.sort_values(item_col, kind="stable")
@@ -93,15 +85,13 @@ def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
         s = u @ iv.T
         if metric == "cosine":
             s = s / np.outer(unorm[start:start + USER_BATCH], inorm)
-        q = rank_key(s)
-        top = top_k_indices(q, k)
+        top = top_k_indices(s, k)
         rows = np.repeat(np.arange(len(u)), top.shape[1])
         cols = top.reshape(-1)
         parts.append(pd.DataFrame({
             user_col: ids[start:start + USER_BATCH][rows],
             item_col: keys[cols],
             "score": s[rows, cols],
-            "rank_score": q[rows, cols],
         }))
     return pd.concat(parts, ignore_index=True) if parts else empty
 
@@ -157,7 +147,6 @@ def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot
         T.StructField(user_col, T.LongType()),
         T.StructField(item_col, T.StringType()),
         T.StructField("score", T.DoubleType()),
-        T.StructField("rank_score", T.DoubleType()),
     ])
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -171,16 +160,22 @@ def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot
     )
 
 
-def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: str = TRACK) -> DataFrame:
+def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: str = TRACK,
+                    repeats: bool = True) -> DataFrame:
     """Final lists from candidate rows: one row per item, best k, positions 1…k.
 
-    An item found through several groups counts once. The per-user rank is
-    a window limit, which Spark applies inside each task before shuffling.
+    With ``repeats``, an item may come from several groups and counts once;
+    exact search meets each item in one chunk and needs no such step.
     """
-    uniq = cands.groupBy(user_col, item_col).agg(F.max("score").alias("score"), F.max("rank_score").alias("_q"))
-    w = Window.partitionBy(user_col).orderBy(F.desc("_q"), F.asc(item_col))
+    if repeats:
+        cands = cands.groupBy(user_col, item_col).agg(F.max("score").alias("score"))
+    by_user = Window.partitionBy(user_col)
+    down = by_user.orderBy(F.desc("score"), F.asc(item_col))
+    before = F.lag("score").over(down)
+    apart = (before > F.col("score")) & (before - F.col("score") >= TIE * F.greatest(F.abs(before), F.abs("score")))
+    grouped = cands.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn("_tie", F.sum("_apart").over(down))
     return (
-        uniq.withColumn("position", F.row_number().over(w))
+        grouped.withColumn("position", F.row_number().over(by_user.orderBy("_tie", item_col)))
         .where(F.col("position") <= k)
         .select(user_col, "position", item_col, "score")
     )
@@ -198,19 +193,19 @@ def exact_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot",
         items = items.where(~is_zero_vector("features"))
     cands = blocked_top_k(users.select(user_col, "features"), items.select(item_col, "features"), k, metric,
                           user_col=user_col, item_col=item_col)
-    return rank_candidates(cands, k, user_col, item_col)
+    return rank_candidates(cands, k, user_col, item_col, repeats=False)
 
 
 # ---------------------------------------------------------------------------
 # Approximate angular search: random-hyperplane signatures (Charikar, 2002).
 
 INDEX_TABLES = 16
-TARGET_BUCKET = 256
+TARGET_BUCKET = 32
 
 
 def default_bits(n_items: int, target: int = TARGET_BUCKET) -> int:
     """Bits per table so an average bucket holds about ``target`` items."""
-    return int(min(16, max(1, round(math.log2(max(n_items, 1) / target)))))
+    return max(1, round(math.log2(max(n_items, 1) / target)))
 
 
 def hyperplanes(tables: int, bits: int, dims: int, seed: int = 42) -> np.ndarray:
@@ -298,4 +293,20 @@ def approx_top_k(users: DataFrame, entries: DataFrame, planes: DataFrame, k: int
     return rank_candidates(cands, k, user_col, item_col), plan
 
 
+def pairs_scored(users: DataFrame, entries: DataFrame, planes: DataFrame,
+                 user_col: str = USER, item_col: str = TRACK) -> int:
+    """How many different (user, item) pairs share a bucket in some table.
+
+    A pair counts in the first table where it meets, so pairs are never
+    shuffled to tell repeats apart.
+    """
+    signed = signatures(users, user_col, T.LongType(), planes_from_table(planes.collect()))
+    u = signed.select(F.col("buckets").alias("_ub"), F.posexplode("buckets").alias("table_id", "bucket"))
+    i = entries.select(F.col("buckets").alias("_ib"), F.posexplode("buckets").alias("table_id", "bucket"))
+    met = F.exists(
+        F.slice(F.zip_with("_ub", "_ib", lambda a, b: a == b), F.lit(1), F.col("table_id")), lambda same: same
+    )
+    return u.join(i, ["table_id", "bucket"]).where(~met).count()
+
+
 ship_with_tasks(sys.modules[__name__])

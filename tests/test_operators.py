@@ -141,7 +141,7 @@ def test_blocked_exact_top_k_equals_brute_force(spark):
             s = Vm @ U[i]
             if metric == "cosine":
                 s = s / (np.linalg.norm(Vm, axis=1) * np.linalg.norm(U[i]))
-            order = np.lexsort((km, -R.rank_key(s)))[:7]
+            order = np.lexsort((km, -np.round(s, 12)))[:7]
             mine = got[got["user_id"] == uid].sort_values("position")
             assert list(mine["recording_msid"]) == list(km[order])
             assert np.allclose(mine["score"].to_numpy(), s[order], rtol=1e-12)
