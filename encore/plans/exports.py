@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from encore import TRACK, USER
 from encore.operators import interactions as I
 from encore.plans.activity import ACTIVE_TRAIN_COUNTS_SQL
-from encore.session import job_dir, run_key
+from encore.session import input_key, job_dir
 from encore.sources import sinks
 from encore.sources.tables import PLAY_COUNTS, Tables
 
@@ -35,7 +35,7 @@ def export_prepared_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     CSV sees is exactly what is returned.
     """
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "export_prepared_tables", run_key(tables_dir))
+    out = job_dir(spark, "export_prepared_tables", input_key(spark, tables_dir))
     truth = truth_json(t.test_listens())
     sinks.write_parquet(truth, f"{out}/test_truth_parquet")
     saved = spark.read.parquet(f"{out}/test_truth_parquet")
@@ -56,7 +56,7 @@ FROM test_listens WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL GROUP
 def write_partitioned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users' play counts written partitioned by user bucket and read back."""
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "write_partitioned_counts", run_key(tables_dir), "counts")
+    out = job_dir(spark, "write_partitioned_counts", input_key(spark, tables_dir), "counts")
     sinks.write_partitioned(I.active_play_counts(t.train_listens()), out)
     return sinks.read_partitioned(spark, out, PLAY_COUNTS)
 
@@ -140,7 +140,7 @@ class CountStore:
 def upsert_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the test log's play counts into the stored training play counts."""
     t = Tables(spark, tables_dir)
-    store = CountStore(spark, job_dir(spark, "upsert_play_counts", run_key(tables_dir)))
+    store = CountStore(spark, job_dir(spark, "upsert_play_counts", input_key(spark, tables_dir)))
     store.create(I.play_counts(t.train_listens()), "train_listens")
     batch_id = "test_listens"
     merged = store.merge(I.play_counts(t.test_listens()), batch_id)

@@ -16,7 +16,7 @@ from encore import TIME, TRACK, TRACK_ID, USER
 from encore.operators import ids as D
 from encore.operators import interactions as I
 from encore.operators import splits as S
-from encore.session import job_dir, run_key
+from encore.session import input_key, job_dir
 from encore.sources import sinks
 from encore.sources.tables import Tables
 
@@ -109,7 +109,7 @@ def prepare_split_tables(spark: SparkSession, train_log: DataFrame, test_log: Da
 def prepare_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training counts, validation and test truth and a dictionary from both logs."""
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "prepare_splits", run_key(tables_dir))
+    out = job_dir(spark, "prepare_splits", input_key(spark, tables_dir))
     return prepare_split_tables(spark, t.train_listens(), t.test_listens(), out)
 
 
@@ -142,7 +142,7 @@ def prepare_cohort_tables(spark: SparkSession, log: DataFrame, out: str, n: int
 def prepare_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training counts and validation truth of the 500 least active users."""
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "prepare_cohort", run_key(tables_dir))
+    out = job_dir(spark, "prepare_cohort", input_key(spark, tables_dir))
     return prepare_cohort_tables(spark, t.train_listens(), out).where(F.col("split") != "test")
 
 
@@ -179,7 +179,7 @@ def prepare_sample_tables(spark: SparkSession, train_log: DataFrame, test_log: D
 def prepare_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1% exact sample of active users' counts, renumbered densely."""
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "prepare_sample", run_key(tables_dir))
+    out = job_dir(spark, "prepare_sample", input_key(spark, tables_dir))
     return prepare_sample_tables(spark, t.train_listens(), t.test_listens(), out)
 
 
@@ -187,7 +187,7 @@ def build_track_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids 0…n−1 for the item universe, written for the models that use it."""
     t = Tables(spark, tables_dir)
     keys = I.item_universe(I.active_listens(t.train_listens()), t.test_listens()).select(TRACK)
-    out = job_dir(spark, "build_track_dictionary", run_key(tables_dir))
+    out = job_dir(spark, "build_track_dictionary", input_key(spark, tables_dir))
     sinks.write_parquet(D.track_dictionary(keys), f"{out}/track_dictionary")
     return spark.read.parquet(f"{out}/track_dictionary")
 
@@ -195,15 +195,31 @@ def build_track_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extend_track_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved dictionary plus new ids for keys of both logs it lacks.
 
-    The merged dictionary is written to this job's own folder (the input
-    table is never overwritten); rerunning from that output adds nothing.
+    The merged dictionary is kept in versions, one series for each state of the
+    saved dictionary. New keys are numbered on from the last version; a version
+    counts once its marker is written, so a stop in between does no harm.
     """
     t = Tables(spark, tables_dir)
     keys = t.train_listens().select(TRACK).unionByName(t.test_listens().select(TRACK))
-    merged = D.extend_dictionary(t.track_dictionary(), keys)
-    out = job_dir(spark, "extend_track_dictionary", run_key(tables_dir))
-    sinks.write_parquet(merged, f"{out}/track_dictionary")
-    return spark.read.parquet(f"{out}/track_dictionary")
+    out = job_dir(spark, "extend_track_dictionary", input_key(spark, tables_dir, tables=("track_dictionary",)))
+    current, version = latest_dictionary(spark, out)
+    first = t.track_dictionary()
+    merged = D.extend_dictionary(first if current is None else current, keys)
+    if current is None or merged.where("is_new").take(1):
+        version += 1
+        sinks.write_parquet(merged.select(TRACK, TRACK_ID), f"{out}/v{version}")
+        spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{out}/versions")
+        current = spark.read.parquet(f"{out}/v{version}")
+    top = first.agg(F.max(TRACK_ID)).first()[0]
+    return current.withColumn("is_new", F.col(TRACK_ID) > F.lit(-1 if top is None else top))
+
+
+def latest_dictionary(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    """The newest complete version under ``out`` and its number, or None and 0."""
+    if not sinks.exists(spark, f"{out}/versions"):
+        return None, 0
+    version = spark.read.schema("version int").parquet(f"{out}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{out}/v{version}"), version
 
 
 def encode_test_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +255,7 @@ def compact_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = I.active_play_counts(t.train_listens())
     users = D.dense_ids(counts, USER, "user_idx")
     items = D.dense_ids(counts, TRACK, "item_idx")
-    out = job_dir(spark, "compact_matrix", run_key(tables_dir))
+    out = job_dir(spark, "compact_matrix", input_key(spark, tables_dir))
     sinks.write_parquet(users, f"{out}/user_index")
     sinks.write_parquet(items, f"{out}/item_index")
     users = spark.read.parquet(f"{out}/user_index")
@@ -251,15 +267,6 @@ def check_track_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity and log coverage of the saved dictionary, in one row."""
     t = Tables(spark, tables_dir)
     d = t.track_dictionary()
-    stats = d.agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct(TRACK).alias("distinct_keys"),
-        F.count_distinct(TRACK_ID).alias("distinct_ids"),
-        F.count(F.when(F.col(TRACK).isNull() | F.col(TRACK_ID).isNull(), 1)).alias("null_entries"),
-        F.count(F.when(F.col(TRACK_ID) < 0, 1)).alias("negative_ids"),
-        F.min(TRACK_ID).alias("min_id"),
-        F.max(TRACK_ID).alias("max_id"),
-    )
     log_keys = (
         t.train_listens().select(TRACK).unionByName(t.test_listens().select(TRACK))
         .where(F.col(TRACK).isNotNull()).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore import TIME, TRACK, USER
 from encore.functions import invalid_reason
-from encore.session import job_dir, run_key
+from encore.session import input_key, job_dir
 from encore.sources import sinks
 from encore.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def validate_listen_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rerun replaces them.
     """
     t = Tables(spark, tables_dir)
-    out = job_dir(spark, "validate_listen_logs", run_key(tables_dir))
+    out = job_dir(spark, "validate_listen_logs", input_key(spark, tables_dir))
     quarantined = []
     for source, log in (("train", t.train_listens()), ("test", t.test_listens())):
         valid, bad = quarantine(log, source)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.session import job_dir, run_key
+from encore.session import input_key, job_dir
 from encore.sources import sinks
 from encore.sources.tables import TRIALS, Tables
 
@@ -137,7 +137,7 @@ def append_trial_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     idempotent, so a retry after a failure adds no second copy.
     """
     t = Tables(spark, tables_dir)
-    path = job_dir(spark, "append_trial_results", run_key(tables_dir), "trial_results")
+    path = job_dir(spark, "append_trial_results", input_key(spark, tables_dir), "trial_results")
     open_log(spark, t.trial_results(), path)
     row = trial_row(spark, "run-new", "valid", 10, 0.1, 0.5, 0.03,
                     dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,6 +62,26 @@ def run_key(*parts: str) -> str:
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
 
 
+#: The tables that jobs read.
+INPUTS = ("train_listens", "test_listens", "user_factors", "track_factors", "track_dictionary", "trial_results")
+
+
+def input_key(spark: SparkSession, tables_dir: str, *settings, tables: tuple[str, ...] = INPUTS) -> str:
+    """A folder name for work on the present state of some tables with some settings.
+
+    It changes when a file of a table is added, removed or written again, so
+    saved work is reused only for the input it was made from. Only the files'
+    names, lengths and times are read.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+        .where(F.col("path").rlike(f"/({'|'.join(tables)})[.]parquet"))
+        .select("path", "length", F.unix_micros("modificationTime").alias("time"))
+    )
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "time").cast("decimal(38,0)"))).first()
+    return run_key(tables_dir, *map(str, state), *map(repr, settings))
+
+
 def ship_with_tasks(module) -> None:
     """Send the code of ``module`` along with every task that calls into it.
 

@@ -83,7 +83,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with declared column types."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    # A quoted empty field is an empty string, a bare one a null; no text stands for null.
+    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\\N", "multiLine": "true"}
+    return spark.read.options(**options).schema(schema).csv(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left its marker at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def append_once(spark: SparkSession, rows: DataFrame, path: str, key_cols: list[str] | None = None) -> DataFrame:

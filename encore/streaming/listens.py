@@ -76,7 +76,13 @@ def _batch_writer(path: str):
 
 def run_to_end(stream: DataFrame, checkpoint: str, sink_path: str, mode: str) -> None:
     """Process every row available now in micro-batches, writing each batch
-    to ``sink_path/batch_id=<n>``, and wait until the stream has caught up."""
+    to ``sink_path/batch_id=<n>``, and wait until the stream has caught up.
+
+    State is kept in RocksDB, on disk, since it has a row for every key seen."""
+    stream.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     query: StreamingQuery = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
