@@ -7,6 +7,7 @@ executor must reach it under the same path.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,15 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECES = "word_bpe_49k.json"
 
 
+#: The folder from which this package is imported.
+HOME = str(Path(__file__).resolve().parents[2])
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Tasks can then import this package from where the driver has it."""
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if HOME not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([HOME, *filter(None, paths)])
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
