@@ -11,7 +11,6 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import Remembered, in_groups
+from encore.llm.words import Remembered, in_groups, only
 
 #: How texts are cut into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,10 +107,9 @@ SPACE_RUN = regex.compile(r" \s")
 BEFORE_WORD = regex.compile(r" (?=\S)")
 
 
-@lru_cache(maxsize=2)
 def byte_codec(path: str) -> ByteCodec:
     """The codec for a path, loaded once in each Python process."""
-    return ByteCodec(path)
+    return only(ByteCodec, path)
 
 
 def encode_texts(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

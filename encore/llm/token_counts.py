@@ -3,26 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.word_pieces import word_pieces
-from encore.llm.words import Remembered, chunks, in_groups
+from encore.llm.words import chunks, in_groups
 
 MAX_TOKENS = 2048
 
 
-@lru_cache(maxsize=2)
-def _counts(path: str) -> Remembered:
-    return Remembered(lambda new: [len(ids) // 4 for ids in word_pieces(path).encode_chunks(new)])
-
-
 def count_tokens(texts: pd.Series, path: str) -> pd.Series:
     """The number of tokens of each text; none for a null or empty one."""
-    known, out = _counts(path), []
+    known, out = word_pieces(path).counts, []
     for group in in_groups(texts):
         out += map(sum, known.values_of([*map(chunks, group)]))
     return pd.Series(out, dtype="int64")

@@ -12,7 +12,6 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.storage import saved
-from encore.llm.words import Remembered, chunks, in_groups
+from encore.llm.words import Remembered, chunks, in_groups, only
 
 #: Digits and signs that stand for letters.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
@@ -101,8 +100,7 @@ class Similarity:
         self.table[0] = 0
         self.used = self.table.any(1)
         self.most = self.table.max(1).astype(np.float32)
-        self.rows = [np.zeros(self.size)]
-        self.known = Remembered(self.number)
+        self.known = Remembered(self.closest)
 
     def vectors(self, words: list[str]) -> np.ndarray:
         codes = subsequences(words)
@@ -120,8 +118,8 @@ class Similarity:
             out[near[word[first]]] = np.add.reduceat(parts, first) / np.maximum(norms(codes[word[first]]), 1e-9)[:, None]
         return np.maximum(out - self.floor, 0)
 
-    def number(self, new: list[str]) -> list[int]:
-        """For each new string, the row that holds its vector; row 0 for strings like no landmark."""
+    def closest(self, new: list[str]) -> list[bytes]:
+        """The vector of each new string as 32-bit numbers; nothing for strings like no landmark."""
         pieces, owner = [], []
         for i, word in enumerate(plain(new)):
             # A very long string is read in overlapping stretches.
@@ -131,27 +129,25 @@ class Similarity:
         best = np.zeros((len(new), self.size))
         for k in range(0, len(pieces), 20_000):
             np.maximum.at(best, owner[k:k + 20_000], self.vectors(pieces[k:k + 20_000]))
-        numbers = np.zeros(len(new), int)
+        out = [b""] * len(new)
         for i in np.flatnonzero(best.any(1)):
-            numbers[i] = len(self.rows)
-            self.rows.append(best[i])
-        return numbers.tolist()
+            out[i] = best[i].astype(np.float32).tobytes()
+        return out
 
     def features(self, texts: list[str]) -> np.ndarray:
         """For each text and landmark, the similarity of the closest word."""
         split = [chunks(x) + [NOT_LETTERS.sub("", m) for m in SPELLED.findall(x)] for x in texts]
         out = np.zeros((len(texts), self.size))
-        for i, rows in enumerate(self.known.values_of(split)):
-            near = set(rows) - {0}
+        for i, vectors in enumerate(self.known.values_of(split)):
+            near = b"".join(set(vectors))
             if near:
-                out[i] = np.max([self.rows[r] for r in near], axis=0)
+                out[i] = np.frombuffer(near, np.float32).reshape(-1, self.size).max(0)
         return out
 
 
-@lru_cache(maxsize=2)
 def similarity(landmarks: tuple[str, ...], floor: float) -> Similarity:
     """The landmarks' tables, built once in each Python process."""
-    return Similarity(landmarks, floor)
+    return only(Similarity, landmarks, floor)
 
 
 def _features(texts: pd.Series, landmarks: tuple[str, ...], floor: float) -> Iterator[np.ndarray]:

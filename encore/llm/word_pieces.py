@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import regex
 
-from encore.llm.words import Remembered, chunks
+from encore.llm.words import Remembered, chunks, only
 
 NO_RANK = np.iinfo(np.int64).max
 
@@ -48,7 +47,8 @@ class WordPieces:
         self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.words = Remembered(self.merge, 150_000)
-        self.chunks = Remembered(self.encode_chunks, 350_000)
+        self.chunks = Remembered(self.encode_chunks, 300_000)
+        self.counts = Remembered(lambda new: [len(ids) // 4 for ids in self.encode_chunks(new)])
 
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each word or special string, as little-endian 32-bit numbers."""
@@ -112,7 +112,6 @@ class WordPieces:
         return np.frombuffer(b"".join(self.encode_chunks(chunks(text))), "<u4")
 
 
-@lru_cache(maxsize=2)
 def word_pieces(path: str) -> WordPieces:
     """The vocabulary at a path, loaded once in each Python process."""
-    return WordPieces(path)
+    return only(WordPieces, path)

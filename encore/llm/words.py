@@ -53,6 +53,19 @@ class Remembered(dict):
         ] if new else found
 
 
+_made: dict = {}
+
+
+def only(make: Callable, *args):
+    """The object made from these arguments. A Python process keeps one such object with its memory of
+    words; the one before it, from an earlier stage of work, is dropped."""
+    key = (make, *args)
+    if key not in _made:
+        _made.clear()
+        _made[key] = make(*args)
+    return _made[key]
+
+
 def in_groups(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
     """Texts in groups of about so many characters, which bounds what a group needs in memory."""
     group, size = [], 0
