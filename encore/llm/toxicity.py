@@ -136,7 +136,7 @@ class Similarity:
 
     def features(self, texts: list[str]) -> np.ndarray:
         """For each text and landmark, the similarity of the closest word."""
-        split = [chunks(x) + [NOT_LETTERS.sub("", m) for m in SPELLED.findall(x)] for x in texts]
+        split = [chunks(x) + ["".join(filter(str.isalnum, m)) for m in SPELLED.findall(x)] for x in texts]
         out = np.zeros((len(texts), self.size))
         for i, vectors in enumerate(self.known.values_of(split)):
             near = b"".join(set(vectors))
