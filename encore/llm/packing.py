@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.storage import saved
-from encore.llm.word_pieces import word_pieces
-from encore.llm.words import chunks, in_groups
+from encore.llm.word_pieces import GROUP_CHARS, word_pieces
+from encore.llm.words import in_groups
 
 WINDOW = 4096
 END_ID = 2
@@ -148,14 +148,14 @@ def pack(
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = word_pieces(vocabulary).chunks
+        pieces = word_pieces(vocabulary)
         task, windows, ranks = TaskContext.get().partitionId(), 0, np.zeros(window, np.int64)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            texts = (x for group in in_groups(batch["text"]) for x in known.values_of([*map(chunks, group)]))
-            for key, parts in zip(batch["doc_id"], texts):
-                ids = b"".join([*parts, end])
+            texts = (x for group in in_groups(batch["text"], GROUP_CHARS) for x in pieces.encode_all(group))
+            for key, found in zip(batch["doc_id"], texts):
+                ids = found.tobytes() + end
                 n = len(ids) // 4
                 full, tail = divmod(n, window)
                 sums = [zlib.crc32(ids[4 * window * i:4 * window * (i + 1)]) for i in range(full)]

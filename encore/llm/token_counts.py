@@ -8,17 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.word_pieces import word_pieces
-from encore.llm.words import chunks, in_groups
+from encore.llm.word_pieces import GROUP_CHARS, word_pieces
+from encore.llm.words import in_groups
 
 MAX_TOKENS = 2048
 
 
 def count_tokens(texts: pd.Series, path: str) -> pd.Series:
     """The number of tokens of each text; none for a null or empty one."""
-    known, out = word_pieces(path).counts, []
-    for group in in_groups(texts):
-        out += map(sum, known.values_of([*map(chunks, group)]))
+    out = [x for group in in_groups(texts, GROUP_CHARS) for x in word_pieces(path).count_all(group)]
     return pd.Series(out, dtype="int64")
 
 

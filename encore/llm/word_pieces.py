@@ -2,20 +2,25 @@
 
 All new words of a batch lie in one ragged array of symbols. In each step every word applies its own
 lowest-ranked pair, at all places where it occurs, until no word has a pair left. Words repeat, so
-results are remembered per string between white space.
+results are remembered, and a batch looks up each distinct word once.
 """
 
 from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from encore.llm.words import Remembered, chunks, only
+from encore.llm.words import Remembered, only
 
 NO_RANK = np.iinfo(np.int64).max
+#: Characters of the texts to pass at once: the more, the fewer strings are looked up again.
+GROUP_CHARS = 4_000_000
 
 
 def byte_letters() -> list[str]:
@@ -44,25 +49,32 @@ class WordPieces:
         self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
-        self.special = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words = Remembered(self.merge, 150_000)
+        self.special_split = regex.compile("(" + "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) + ")")
+        # In upper case, which no other string has once its text is in lower case.
+        self.special = {t["content"].upper(): t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
         self.chunks = Remembered(self.encode_chunks, 300_000)
-        self.counts = Remembered(lambda new: [len(ids) // 4 for ids in self.encode_chunks(new)])
+        # Ranks of pairs of single bytes, which are most of all pairs.
+        self.letters = 1 + max(*self.inner, *self.last)
+        left, right = np.divmod(np.arange(self.letters ** 2), self.letters)
+        self.first_ranks = self.rank_of(left, right)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols."""
+        key = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
 
     def merge(self, words: list[str]) -> list[bytes]:
-        """The ids of each word or special string, as little-endian 32-bit numbers."""
+        """The ids of each word, as little-endian 32-bit numbers."""
         coded = [w.encode() for w in words]
         length = np.fromiter(map(len, coded), np.int64, len(coded))
         symbols = self.inner[np.frombuffer(b"".join(coded), np.uint8)]
         symbols[np.cumsum(length) - 1] = self.last[[w[-1] for w in coded]]
         word = np.repeat(np.arange(len(words)), length)
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank = np.append(self.first_ranks[symbols[:-1] * self.letters + symbols[1:]], NO_RANK)
+        rank[np.cumsum(length) - 1] = NO_RANK
         while len(symbols):
-            key = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = (self.keys[at] == key) & (word[:-1] == word[1:])
-            rank = np.append(np.where(hit, self.ranks[at], NO_RANK), NO_RANK)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
             over = lowest == NO_RANK
@@ -78,38 +90,74 @@ class WordPieces:
             symbols[take] = self.made[rank[take]]
             keep = ~over
             keep[1:] &= ~take[:-1]
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, rank, made = symbols[keep], word[keep], rank[keep], take[keep]
+            # Only pairs with a new symbol have a new rank.
+            new = np.flatnonzero(made | np.append(made[1:], False))
+            new, alone = new[new + 1 < len(word)], new[new + 1 == len(word)]
+            rank[new] = np.where(word[new] == word[new + 1], self.rank_of(symbols[new], symbols[new + 1]), NO_RANK)
+            rank[alone] = NO_RANK
         owner, ids = (np.concatenate(x) for x in zip(*done))
         flat = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
-        return [self.special.get(w) or flat[a:b] for w, a, b in zip(words, [0, *ends], ends)]
-
-    def pieces(self, chunk: str) -> list[str]:
-        """The words of a string without white space; special strings stay as they are."""
-        if "<|" not in chunk:
-            return self.plain(chunk)
-        parts = self.special_split.split(chunk)
-        return [w for x in parts if x for w in ([x] if x in self.special else self.plain(x))]
-
-    def plain(self, chunk: str) -> list[str]:
-        """The words of a string without white space or special strings."""
-        if not chunk.isascii():
-            chunk = unicodedata.normalize("NFC", chunk)
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def prepared(self, text: str | None) -> str:
+        """The text in composed form and lower case, lines joined, special strings apart and in upper case."""
+        if not text:
+            return ""
+        if "<|" in text:
+            parts = self.special_split.split(text)
+            return " ".join(x.upper() if i % 2 else self.lowered(x) for i, x in enumerate(parts))
+        return self.lowered(text)
+
+    @staticmethod
+    def lowered(text: str) -> str:
+        """The text in composed form and lower case, lines joined."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
         # Letter by letter where a word's place would decide the form of a final sigma.
-        low = "".join(map(str.lower, chunk)) if "Σ" in chunk else chunk.lower()
-        if low.isalpha():
-            return [low]
-        if low[:-1].isalpha() and low[-1] in ".,;:!?":
-            return [low[:-1], low[-1]]
-        return self.split.findall(low)
+        low = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        return low.replace("\n", " ")
 
-    def encode_chunks(self, new: list[str]) -> list[bytes]:
-        """The ids of each string, which hold no white space."""
-        return [*map(b"".join, self.words.values_of([*map(self.pieces, new)]))]
+    def words(self, chunk: str) -> list[str]:
+        """The words of a string between spaces."""
+        if chunk.isalpha():
+            return [chunk]
+        if chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
+            return [chunk[:-1], chunk[-1]]
+        return self.split.findall(chunk)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text."""
-        return np.frombuffer(b"".join(self.encode_chunks(chunks(text))), "<u4")
+    def encode_chunks(self, new: list[str]) -> list[bytes]:
+        """The ids of each string between spaces."""
+        words = [[] if x in self.special else self.words(x) for x in new]
+        distinct = [*set(chain.from_iterable(words))]
+        ids = dict(zip(distinct, self.merge(distinct))) if distinct else {}
+        return [b"".join(map(ids.__getitem__, w)) if w else self.special.get(x, b"") for w, x in zip(words, new)]
+
+    def _looked_up(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the distinct strings between spaces, their number, each string's place among these, and
+        the first string of each text, with the end of the last."""
+        cut = pc.split_pattern(pa.array([*map(self.prepared, texts)], pa.string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        ids = self.chunks.values_of([coded.dictionary.to_numpy(zero_copy_only=False).tolist()])[0]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return ids, size, coded.indices.to_numpy(), cut.offsets.to_numpy()
+
+    def count_all(self, texts: list[str | None]) -> np.ndarray:
+        """The number of ids of each text."""
+        _, size, place, borders = self._looked_up(texts)
+        return np.diff(np.append(0, np.cumsum(size[place]))[borders])
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        ids, size, place, borders = self._looked_up(texts)
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        length = size[place]
+        until = np.append(0, np.cumsum(length))
+        # Each string's ids are copied from where they lie among those of the distinct ones.
+        shift = (np.cumsum(size) - size)[place] - until[:-1]
+        out = flat[np.arange(until[-1]) + np.repeat(shift, length)]
+        return [out[a:b] for a, b in pairwise(until[borders].tolist())]
 
 
 def word_pieces(path: str) -> WordPieces:
