@@ -20,7 +20,7 @@ from encore.llm.words import Remembered, only
 
 NO_RANK = np.iinfo(np.int64).max
 #: Characters of the texts to pass at once: the more, the fewer strings are looked up again.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 6_000_000
 
 
 def byte_letters() -> list[str]:
@@ -52,7 +52,7 @@ class WordPieces:
         self.special_split = regex.compile("(" + "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) + ")")
         # In upper case, which no other string has once its text is in lower case.
         self.special = {t["content"].upper(): t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
-        self.chunks = Remembered(self.encode_chunks, 300_000)
+        self.chunks = Remembered(self.encode_chunks, 500_000)
         # Ranks of pairs of single bytes, which are most of all pairs.
         self.letters = 1 + max(*self.inner, *self.last)
         left, right = np.divmod(np.arange(self.letters ** 2), self.letters)
@@ -64,8 +64,8 @@ class WordPieces:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as little-endian 32-bit numbers."""
+    def merge(self, words: list[str]) -> tuple[bytes, np.ndarray]:
+        """The ids of all words, as little-endian 32-bit numbers, and the bytes at which each word's start and the last end."""
         coded = [w.encode() for w in words]
         length = np.fromiter(map(len, coded), np.int64, len(coded))
         symbols = self.inner[np.frombuffer(b"".join(coded), np.uint8)]
@@ -98,8 +98,7 @@ class WordPieces:
             rank[alone] = NO_RANK
         owner, ids = (np.concatenate(x) for x in zip(*done))
         flat = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return flat, np.append(0, 4 * np.cumsum(np.bincount(owner, minlength=len(words))))
 
     def prepared(self, text: str | None) -> str:
         """The text in composed form and lower case, lines joined, special strings apart and in upper case."""
@@ -119,20 +118,20 @@ class WordPieces:
         low = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
         return low.replace("\n", " ")
 
-    def words(self, chunk: str) -> list[str]:
-        """The words of a string between spaces."""
-        if chunk.isalpha():
-            return [chunk]
-        if chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
-            return [chunk[:-1], chunk[-1]]
-        return self.split.findall(chunk)
-
     def encode_chunks(self, new: list[str]) -> list[bytes]:
         """The ids of each string between spaces."""
-        words = [[] if x in self.special else self.words(x) for x in new]
-        distinct = [*set(chain.from_iterable(words))]
-        ids = dict(zip(distinct, self.merge(distinct))) if distinct else {}
-        return [b"".join(map(ids.__getitem__, w)) if w else self.special.get(x, b"") for w, x in zip(words, new)]
+        words, until = [], [0]
+        for chunk in new:
+            if chunk.isalpha():
+                words.append(chunk)
+            elif chunk[:-1].isalpha() and chunk[-1] in ".,;:!?":
+                words += chunk[:-1], chunk[-1]
+            elif chunk not in self.special:
+                words += self.split.findall(chunk)
+            until.append(len(words))
+        ids, borders = self.merge(words) if words else (b"", np.zeros(1, np.int64))
+        ends = borders[until].tolist()
+        return [ids[a:b] if a < b else self.special.get(x, b"") for x, a, b in zip(new, ends, ends[1:])]
 
     def _looked_up(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct strings between spaces, their number, each string's place among these, and
