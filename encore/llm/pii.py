@@ -3,7 +3,9 @@
 Emails, addresses, card and phone numbers found by fixed patterns are the seeds. The words around
 them become context patterns. Seeds and other identifier-shaped strings form a graph with the
 contexts they occur in; scores pass from strings to contexts and back for a few rounds, and strings
-that trusted contexts surround are reported as well. All steps use SQL functions only.
+that trusted contexts surround are reported as well. Unseen strings say nothing about a context;
+identifiers of other kinds, dates and ordinary words in the same place speak against it. All steps use
+SQL functions only.
 """
 
 from __future__ import annotations
@@ -30,7 +32,11 @@ SHAPED = (
     r"[+(]?[0-9](?:[ ().:/_-]{0,2}[0-9]){6,}+"
     rf"|(?<!{LOCAL}){LOCAL}++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]++)++"
 )
+# Dates are written like identifiers but are none.
+DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
+DATE = rf"^(?:(?:19|20)[0-9]{{2}}[-/.]{DAY}[-/.]{DAY}|{DAY}[-/.]{DAY}[-/.](?:19|20)[0-9]{{2}})(?![0-9])"
 CONTEXT_CHARS = 40
+MARK = "\ufffc"
 
 
 @dataclass(frozen=True)
@@ -38,8 +44,8 @@ class Bootstrap:
     """How far the contexts are trusted.
 
     rounds: passes of scores between strings and contexts.
-    support: different strings that a context must surround before it counts.
-    trust: share of them that must be of one kind.
+    support: different strings of one kind that a context must surround before it counts.
+    trust: their share of all it surrounds whose kind, or lack of one, is known.
     accept: score from which a string is reported.
     """
 
@@ -89,7 +95,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
         before = F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(s["start"], F.lit(CONTEXT_CHARS)))
         after = F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS))
-        kind = F.coalesce(*[F.when(overlaps(k, s), k) for k in KINDS])
+        kind = F.coalesce(*[F.when(overlaps(k, s), k) for k in KINDS], F.when(s["value"].rlike(DATE), "none"))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), kind.alias("kind"),
             F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)).alias("left"),
@@ -103,11 +109,24 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     return valid.select("doc_id", "doc_key", *KINDS, F.transform("shaped", mention).alias("mentions"))
 
 
-def discover(mentions: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
+def ordinary_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every word that is no identifier with each context around it: context, word."""
+    shaped = "|".join([*PATTERNS.values(), SHAPED])
+    marked = F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), shaped, f" {MARK} "))
+    words = docs.select(F.filter(F.split(marked, r"\s+"), lambda w: w != "").alias("words"))
+    placed = words.select(F.explode(F.transform("words", lambda w, i: F.struct(
+        w.alias("word"), F.when(i > 0, F.get("words", i - 1)).alias("left"), F.get("words", i + 1).alias("right")
+    ))).alias("x")).select("x.*").where(F.col("word") != MARK)
+    sides = F.array(F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right"), F.concat("left", F.lit(" _ "), "right"))
+    return placed.select("word", F.explode(sides).alias("context")).where("context is not null")
+
+
+def discover(mentions: DataFrame, words: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
     """Unseen strings (value, kind, score) that contexts of known identifiers surround.
 
-    ``mentions`` has value, kind (null if unknown), left and right. The graph's edges are counted
-    once; every round then joins aggregated tables. Empty contexts say nothing and are left out.
+    ``mentions`` has value, kind (null if unknown, "none" if it is no identifier), left and right;
+    ``words`` has the ordinary words and their contexts. The graph's edges are counted once; every round
+    then joins aggregated tables. Empty contexts say nothing and are left out.
     """
     sides = F.array(
         F.when(F.col("left") != "", F.concat(F.lit("<"), "left")),
@@ -116,19 +135,24 @@ def discover(mentions: DataFrame, how: Bootstrap = Bootstrap()) -> DataFrame:
     )
     edges = saved(
         mentions.select("value", "kind", F.explode(sides).alias("context")).where("context is not null")
-        .groupBy("context", "value").agg(F.max("kind").alias("kind"))
-        .groupBy("context", "value", "kind").agg(F.lit(1).alias("one")).drop("one"),
+        .groupBy("context", "value").agg(F.max("kind").alias("kind")),
         "contexts",
     )
-    width = edges.groupBy("context").agg(F.count("*").alias("strings")).where(F.col("strings") >= how.support)
+    # Saved first, so that its size is known and the many words need not be shuffled for the join.
+    wide = saved(edges.groupBy("context").count().where(F.col("count") >= how.support).select("context"), "wide")
+    against = words.join(wide, "context").groupBy("context").agg(F.approx_count_distinct("word").alias("words"))
+    plain = saved(wide.join(against, "context", "left").select("context", F.coalesce("words", F.lit(0)).alias("words")), "plain")
     seeds = edges.where("kind is not null").select("context", "kind", F.lit(1.0).alias("score"))
     known = seeds
     scores = None
     for _ in range(how.rounds):
+        kinds = known.groupBy("context", "kind").agg(F.sum("score").alias("mass"), F.count("*").alias("strings"))
+        judged = kinds.groupBy("context").agg(F.sum("strings").alias("judged"))
         trusted = (
-            known.groupBy("context", "kind").agg(F.sum("score").alias("mass"))
-            .join(width, "context")
-            .select("context", F.col("kind").alias("as_kind"), (F.col("mass") / (F.col("strings") + 1)).alias("trust"))
+            kinds.where((F.col("strings") >= how.support) & (F.col("kind") != "none"))
+            .join(judged, "context").join(plain, "context")
+            .select("context", F.col("kind").alias("as_kind"),
+                    (F.col("mass") / (F.col("judged") + F.col("words") + 1)).alias("trust"))
             .where(F.col("trust") >= how.trust)
         )
         scores = saved(
@@ -156,7 +180,7 @@ def find_personal_data(
     """
     scanned = saved(scan(docs, doc_id, text), "identifiers")
     mentions = scanned.select("doc_key", F.explode("mentions").alias("m")).select("doc_key", "m.*")
-    found = discover(mentions, how)
+    found = discover(mentions, ordinary_words(docs, text), how)
     place = F.create_map(*[x for i, k in enumerate(KINDS) for x in (F.lit(k), F.lit(i))])
     added = (
         mentions.where("kind is null").select("doc_key", "start", "end", "value").join(found, "value")
