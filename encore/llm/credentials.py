@@ -2,7 +2,7 @@
 
 A long random-looking string alone is weak evidence, and so is an account name or an address. Parts of
 different kinds that lie close together in one text support each other: an interval join finds the
-pairs, and only weak parts with a partner are reported.
+pairs, and only weak parts with a partner are reported. Secrets found by themselves are partners too.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def find_secrets(
         .select("doc_id", "doc_key", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
                 F.array_sort(F.concat(*[labelled(F.col(k), k, i) for i, k in enumerate(KINDS)])).alias("base"),
                 F.concat(*[labelled(F.col(k), k, len(KINDS) + i) for i, k in enumerate(PARTS)],
-                         labelled(F.col("access"), "identity", -1)).alias("parts")),
+                         labelled(F.col("access"), "identity", -1), labelled(F.col("assign"), "key", -1),
+                         labelled(F.col("hex"), "key", -1)).alias("parts")),
         "secrets",
     )
     # A text with parts of one kind only has nothing to link.
@@ -70,9 +71,11 @@ def find_secrets(
         .groupBy("doc_key").agg(F.collect_set(F.struct(
             "start", place[F.col("kind")].alias("order"), "end", "kind")).alias("linked"))
     )
+    # What lies within a secret that is reported anyway is not listed again.
+    fresh = F.filter("linked", lambda p: ~F.exists("base", lambda b: (b["start"] <= p["start"]) & (p["end"] <= b["end"])))
     return scanned.join(linked, "doc_key", "left").select(
         "doc_id", *[f"n_{k}" for k in KINDS], "base",
-        F.when(F.col("linked").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "linked"))).alias("spans"),
+        F.when(F.col("linked").isNull(), F.col("base")).otherwise(F.array_sort(F.concat(F.col("base"), fresh))).alias("spans"),
     )
 
 
