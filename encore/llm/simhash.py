@@ -203,6 +203,12 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class, with all its columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["__kept"], "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate class, with all its columns.
+
+    Rows are told apart by id and text, so different texts stay though they share an id or have none.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                   F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"))
+    keyed = docs.withColumn("__row", row)
+    kept = near_duplicates(keyed, doc_id="__row").where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
