@@ -22,23 +22,22 @@ SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 @dataclass(frozen=True)
 class Spread:
-    """A line is boilerplate from ``min_sites`` different sites; shorter lines never are."""
+    """A line is boilerplate from ``min_sites`` different sites; blank lines never are."""
 
     min_sites: int = 5
-    min_chars: int = 10
 
 
 def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(F.trim(line)))
 
 
-def _counts(line: Column, how: Spread) -> Column:
-    return F.char_length(F.trim(line)) >= how.min_chars
+def _counts(line: Column) -> Column:
+    return line.rlike(r"[^\s\p{Z}]")
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, site: str, how: Spread) -> DataFrame:
-    """A row for every line that counts: its hash, site and document."""
-    counted = F.filter(F.split(text, "\n", -1), lambda line: _counts(line, how))
+def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
+    """A row for every line that is not blank: its hash, site and document."""
+    counted = F.filter(F.split(text, "\n", -1), lambda line: _counts(line))
     return docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.col(site).alias("site"),
         F.explode(F.transform(counted, lambda line: F.xxhash64(F.trim(line)))).alias("line"),
@@ -68,7 +67,7 @@ def strip_boilerplate(
     null text stays null and has no lines; an empty text has one; repeated rows are treated alike; a row
     without a site adds to no count but is cleaned. Added names that clash replace the old columns.
     """
-    lines = saved(_lines(docs, doc_id, text, site, how), "lines")
+    lines = saved(_lines(docs, doc_id, text, site), "lines")
     found = boilerplate(lines, how)
     drop = (
         lines.join(found, "line").groupBy("doc_key").agg(
@@ -80,7 +79,7 @@ def strip_boilerplate(
     kept = F.array_join(F.filter(
         F.split(text, "\n", -1), lambda line: ~F.array_contains("__drop", F.xxhash64(F.trim(line)))), "\n")
     removed = F.size(F.filter(_line_hashes(F.col(text)), lambda line: F.array_contains("__drop", line)))
-    own = F.exists(F.split(text, "\n", -1), lambda line: _counts(line, how) & ~F.array_contains("__shared", F.xxhash64(F.trim(line))))
+    own = F.exists(F.split(text, "\n", -1), lambda line: _counts(line) & ~F.array_contains("__shared", F.xxhash64(F.trim(line))))
     has = F.coalesce((F.size("__drop") > 0) & own, F.lit(False))
     return joined.select(
         *[F.when(has, kept).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
