@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from comparing import duck
 from encore.plans import activity, als, popularity, preparation, retrieval
 
 ACTIVE_COUNTS_SQL = activity.ACTIVE_TRAIN_COUNTS_SQL

@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_frames_agree, duck
+from comparing import assert_frames_agree, duck
 from encore.plans import activity, streams
 from encore.streaming import listens as S
 
