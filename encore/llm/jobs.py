@@ -12,9 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm import (
-    byte_bpe, credentials, line_spread, metric_tree, packing, pii, simhash, token_counts, toxicity, vector_links,
+    byte_bpe, credentials, line_spread, metric_tree, packing, pii, pivot_clusters, simhash, source_divergence,
+    token_counts, toxicity, vector_links, whole_packing,
 )
 
+BYTE_LEVEL = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECES = "word_bpe_49k.json"
 
@@ -84,3 +86,18 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Find the closest embeddings of every fiftieth one."""
     return metric_tree.nearest_report(table(spark, folder, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign every embedding to one of forty clusters."""
+    return pivot_clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into few training sequences, cutting only those longer than one."""
+    return whole_packing.pack_whole(table(spark, folder, "documents"), vocabulary(BYTE_LEVEL))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the words of every source with those of the others in its language."""
+    return source_divergence.divergences(table(spark, folder, "documents"))
