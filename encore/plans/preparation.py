@@ -50,6 +50,19 @@ def split_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Listens to keep of each heavier account, about.
+LISTENS_PER_USER = 1000
+
+
+def sample_listens_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users' listens, thinned out where an account has more than about a thousand, so that none dominates a model."""
+    log = Tables(spark, tables_dir).train_listens()
+    fraction = F.least(F.lit(1.0), LISTENS_PER_USER / F.col("num_interactions"))
+    fractions = I.active_users(log).select(USER, fraction.alias("fraction"))
+    return S.sample_by_user(D.number_listens(I.keep_users(log, fractions)), fractions).select(
+        USER, TRACK, TIME, F.col("occurrence").cast("int").alias("occurrence"), "fraction")
+
+
 def split_counts(rows: DataFrame, fraction: float = S.TRAIN_FRACTION, seed: int = S.SEED) -> DataFrame:
     """``split, user_id, recording_msid, count`` from listen rows with a non-null key.
 

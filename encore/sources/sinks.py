@@ -1,11 +1,15 @@
 """Sinks: partitioned Parquet, flat Parquet and CSV exports, read-backs.
 
 Every writer overwrites its target so that a rerun after a stop leaves the same
-table, except :func:`append_once`, which only ever adds rows.
+table, except :func:`append_once`, which only ever adds rows, and
+:func:`replace_table`, which keeps the old table whole until the new one is.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,3 +121,22 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, key_cols: list[
         fresh = rows
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new content of the table at ``path`` and return it.
+
+    Each write goes to a folder of its own, and counts from the moment Spark marks it as finished. Readers see the old
+    table until then and the new one afterwards, also when a write stops halfway. Older folders stay for running readers.
+    """
+    df.write.parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    return current_table(df.sparkSession, path)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The last finished write of :func:`replace_table`."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    if not len(found):
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(max(str(x.getPath().getParent()) for x in found))
