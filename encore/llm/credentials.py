@@ -19,7 +19,7 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]++", "hex": "[0-9a-f]{24,}+
 # Parts that count only together: who, with what, and where.
 PARTS = {
     "identity": r"""(?i:access_?key(?:_?id)?|client_?id|account|user(?:name)?|login)["']? *[:=] *["']?[A-Za-z0-9@+/_.-]{3,}+""",
-    "key": r"(?<![A-Za-z0-9+/_=-])(?=[a-z+/_=-]{0,60}[A-Z0-9])(?=[A-Z0-9+/_=-]{0,60}[a-z])[A-Za-z0-9+/_=-]{20,}+",
+    "key": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
     "endpoint": r"""(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]++""",
 }
 SCOPE_CHARS = 300
@@ -42,8 +42,11 @@ def find_secrets(
         "hex": lambda s: F.lit(True),
     }
     base = [F.filter(k, valid[k]).alias(k) for k in KINDS]
+    # A key mixes small letters with capitals or digits; long words and lines of dashes don't.
+    mixed = F.filter("key", lambda s: s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z0-9]")).alias("key")
+    others = [mixed if k == "key" else F.col(k) for k in PARTS]
     scanned = saved(
-        found.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), *base, *PARTS)
+        found.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), *base, *others)
         .select("doc_id", "doc_key", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
                 F.array_sort(F.concat(*[labelled(F.col(k), k, i) for i, k in enumerate(KINDS)])).alias("base"),
                 F.concat(*[labelled(F.col(k), k, len(KINDS) + i) for i, k in enumerate(PARTS)],

@@ -45,8 +45,17 @@ def _borders(size: int) -> np.ndarray:
     return np.unique(np.linspace(0, size, min(BLOCKS, size) + 1).astype(int))
 
 
-def _linked(a: np.ndarray, b: np.ndarray, block: int, cosine: float) -> np.ndarray:
-    """Which rows of a and b are linked and found in this block but in none before it."""
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of a with the same row of b, as exactly as a double can hold it."""
+    a, b = (np.asarray(x, np.longdouble) / np.abs(x).max(1, keepdims=True) for x in (a, b))
+    return ((a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))).astype(np.float64)
+
+
+def _linked(a: np.ndarray, b: np.ndarray, given_a: np.ndarray, given_b: np.ndarray, block: int, cosine: float) -> np.ndarray:
+    """Which rows of a and b are linked and found in this block but in none before it.
+
+    Rotated vectors tell except for pairs at the very limit, which are decided on the vectors as given.
+    """
     borders, budget = _borders(a.shape[1]), (2 - 2 * cosine) * SLACK
     allowed = budget * np.diff(borders) / a.shape[1]
 
@@ -59,7 +68,13 @@ def _linked(a: np.ndarray, b: np.ndarray, block: int, cosine: float) -> np.ndarr
     rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
     if len(rows):
         x, y = a[rows], b[columns]
-        found = (apart(x, y, block) <= allowed[block]) & (x @ y.T >= cosine)
+        alike = x @ y.T
+        linked = alike >= cosine
+        i, j = np.nonzero(np.abs(alike - cosine) < 1e-12)
+        for k in range(0, len(i), 100_000):
+            r, c = i[k:k + 100_000], j[k:k + 100_000]
+            linked[r, c] = cosines(given_a[rows[r]], given_b[columns[c]]) >= cosine
+        found = (apart(x, y, block) <= allowed[block]) & linked
         for earlier in range(block):
             found &= apart(x, y, earlier) > allowed[earlier]
         out[np.ix_(rows, columns)] = found
@@ -85,12 +100,14 @@ def _groups(near: np.ndarray) -> Iterator[np.ndarray]:
 def link_chunks(left: pd.DataFrame, right: pd.DataFrame | None, block: int, cosine: float, step: int = 512) -> pd.DataFrame:
     """Links within one chunk, or between two: for each linked vector, how many and a member of its group."""
     ids = left["vec_id"].to_numpy() if right is None else np.concatenate([left["vec_id"], right["vec_id"]])
-    a = _turned(stacked(left["vector"]))
-    b = a if right is None else _turned(stacked(right["vector"]))
+    given_a = stacked(left["vector"])
+    given_b = given_a if right is None else stacked(right["vector"])
+    a = _turned(given_a)
+    b = a if right is None else _turned(given_b)
     n, shift = len(ids), 0 if right is None else len(a)
     near = np.zeros((n, (n + 7) // 8), np.uint8)
     for i in range(0, len(a), step):
-        found = _linked(a[i:i + step], b, block, cosine)
+        found = _linked(a[i:i + step], b, given_a[i:i + step], given_b, block, cosine)
         if right is None:
             found[np.arange(len(found)), i + np.arange(len(found))] = False
         if found.any():

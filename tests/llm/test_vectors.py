@@ -54,3 +54,18 @@ def test_search_matches_brute_force(spark, monkeypatch):
 def test_no_vectors(spark):
     none = table(spark, []).where("vec_id < 0")
     assert vector_links.vector_link_report(none).count() == 0 and metric_tree.nearest_report(none).count() == 0
+
+
+def test_vectors_at_the_limit_are_linked(spark):
+    """Pairs with a cosine of exactly 0.9 are linked, and pairs just below it are not."""
+    points = []
+    for k in range(20):
+        one, two = np.zeros(84), np.zeros(84)
+        one[4 * k] = k + 1
+        two[4 * k:4 * k + 4] = 9, 3, 3, 1  # length 10
+        if k % 4 == 3:
+            two[4 * k + 3] += 1e-9
+        points += [one, two]
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    got = vector_links.vector_link_report(spark.createDataFrame(rows, KIND)).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == {i: int(i // 2 % 4 != 3) for i in range(40)}
