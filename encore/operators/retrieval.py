@@ -1,4 +1,4 @@
-"""Retrieval: each user's best items by dot product or cosine, exact or approximate.
+"""Retrieval: each user's best items by dot product or cosine.
 
 Scoring is blocked. Users and items are cut into chunks inside each scoring
 group (the whole catalogue for exact search, an index bucket for approximate
@@ -15,7 +15,6 @@ the smaller item key (code-point order), everywhere.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -195,117 +194,4 @@ def exact_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot",
     return rank_candidates(cands, k, user_col, item_col, repeats=False)
 
 
-# ---------------------------------------------------------------------------
-# Approximate angular search: random-hyperplane signatures (Charikar, 2002).
-
-INDEX_TABLES = 16
-TARGET_BUCKET = 32
-
-
-def default_bits(n_items: int, target: int = TARGET_BUCKET) -> int:
-    """Bits per table so an average bucket holds about ``target`` items."""
-    return max(1, round(math.log2(max(n_items, 1) / target)))
-
-
-def hyperplanes(tables: int, bits: int, dims: int, seed: int = 42) -> np.ndarray:
-    """Seeded Gaussian hyperplanes, shape ``(tables, bits, dims)``."""
-    return np.random.default_rng(seed).standard_normal((tables, bits, dims))
-
-
-def planes_table(spark, planes: np.ndarray) -> DataFrame:
-    rows = [(t, b, [float(x) for x in planes[t, b]]) for t in range(planes.shape[0]) for b in range(planes.shape[1])]
-    return spark.createDataFrame(rows, "table_id int, bit int, plane array<double>")
-
-
-def planes_from_table(rows) -> np.ndarray:
-    rows = sorted(rows, key=lambda r: (r["table_id"], r["bit"]))
-    tables = max(r["table_id"] for r in rows) + 1
-    bits = max(r["bit"] for r in rows) + 1
-    return np.array([r["plane"] for r in rows], dtype=np.float64).reshape(tables, bits, -1)
-
-
-def signatures(df: DataFrame, key_col: str, key_type: T.DataType, planes: np.ndarray) -> DataFrame:
-    """``key_col, features, buckets`` where ``buckets[t]`` is the sign pattern
-    of the vector against table t's hyperplanes. Zero vectors are dropped."""
-    tables, bits, dims = planes.shape
-    flat = planes.reshape(tables * bits, dims)
-    weights = (1 << np.arange(bits)).astype(np.int64)
-    schema = T.StructType([
-        T.StructField(key_col, key_type),
-        T.StructField("features", T.ArrayType(T.FloatType())),
-        T.StructField("buckets", T.ArrayType(T.LongType())),
-    ])
-
-    def sign(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            v = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            proj = (v @ flat.T > 0).reshape(len(v), tables, bits).astype(np.int64)
-            pdf = pdf.assign(buckets=list(proj @ weights))
-            yield pdf[[key_col, "features", "buckets"]]
-
-    live = df.where(~is_zero_vector("features")).select(key_col, "features")
-    return live.mapInPandas(sign, schema)
-
-
-def explode_buckets(signed: DataFrame, key_col: str) -> DataFrame:
-    return signed.select(
-        key_col, "features", F.posexplode("buckets").alias("table_id", "bucket")
-    )
-
-
-def build_index(items: DataFrame, tables: int = INDEX_TABLES, bits: int | None = None,
-                seed: int = 42, item_col: str = TRACK) -> tuple[DataFrame, DataFrame]:
-    """An angular index over item vectors: ``(entries, planes)``.
-
-    ``entries`` holds ``item, features, buckets`` (one bucket per table);
-    ``planes`` the hyperplanes that define the buckets. Bits default to
-    log₂ of the catalogue over the target bucket size.
-    """
-    spark = items.sparkSession
-    first = items.where(~is_zero_vector("features")).select(F.size("features").alias("d")).first()
-    dims = first["d"] if first else 1
-    if bits is None:
-        bits = default_bits(items.count())
-    planes = hyperplanes(tables, bits, dims, seed)
-    entries = signatures(items, item_col, T.StringType(), planes)
-    return entries, planes_table(spark, planes)
-
-
-def approx_top_k(users: DataFrame, entries: DataFrame, planes: DataFrame, k: int = 10,
-                 user_col: str = USER, item_col: str = TRACK) -> tuple[DataFrame, DataFrame]:
-    """Approximate top ``k`` by cosine through a saved index.
-
-    Users are hashed with the index's planes and scored exactly against the
-    items of every bucket they fall into. Returns ``(lists, plan)``: the
-    lists (``user, position, item, score``; scores are exact cosines) and the
-    per-bucket chunk plan, whose sizes give the share of pairs scored.
-    """
-    p = planes_from_table(planes.collect())  # tables × bits rows, set by parameters
-    signed_users = signatures(users, user_col, T.LongType(), p)
-    u = explode_buckets(signed_users, user_col)
-    i = explode_buckets(entries.select(item_col, "features", "buckets"), item_col)
-    groups = ["table_id", "bucket"]
-    plan = _chunk_plan(u, i, groups, MAX_USERS_PER_BLOCK, MAX_ITEMS_PER_BLOCK).persist()
-    cands = blocked_top_k(u, i, k, "cosine", tuple(groups), user_col, item_col, plan=plan)
-    return rank_candidates(cands, k, user_col, item_col), plan
-
-
-def pairs_scored(users: DataFrame, entries: DataFrame, planes: DataFrame,
-                 user_col: str = USER, item_col: str = TRACK) -> int:
-    """How many different (user, item) pairs share a bucket in some table.
-
-    A pair counts in the first table where it meets, so pairs are never
-    shuffled to tell repeats apart.
-    """
-    signed = signatures(users, user_col, T.LongType(), planes_from_table(planes.collect()))
-    u = signed.select(F.col("buckets").alias("_ub"), F.posexplode("buckets").alias("table_id", "bucket"))
-    i = entries.select(F.col("buckets").alias("_ib"), F.posexplode("buckets").alias("table_id", "bucket"))
-    met = F.exists(
-        F.slice(F.zip_with("_ub", "_ib", lambda a, b: a == b), F.lit(1), F.col("table_id")), lambda same: same
-    )
-    return u.join(i, ["table_id", "bucket"]).where(~met).count()
-
-
 ship_with_tasks(sys.modules[__name__])
