@@ -7,10 +7,12 @@ computed once and each β is a projection of them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore import TRACK, USER
+from encore import TIME, TRACK, USER
 from encore.functions import damped_ratio
 
 BETA = 200_000.0
@@ -52,6 +54,35 @@ def approx_popularity_scores(listens: DataFrame, beta: float = BETA, rsd: float
     return t.withColumn("score", damped_ratio("listeners_est", "plays", beta))
 
 
+#: Sketches keep 2 to this power registers, for an error of about 1%; small sets are kept exactly.
+SKETCH_BITS = 13
+DAY = "day"
+
+
+def daily_summaries(listens: DataFrame, item: str = TRACK) -> DataFrame:
+    """One row per day (UTC) and track: ``day, item, plays, users``, the last a mergeable sketch of its listeners."""
+    rows = listens.where(F.col(item).isNotNull() & F.col(USER).isNotNull() & F.col(TIME).isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(TIME) / 86_400).cast("int"))
+    return rows.groupBy(day.alias(DAY), item).agg(
+        F.count(F.lit(1)).alias("plays"), F.hll_sketch_agg(USER, SKETCH_BITS).alias("users"))
+
+
+def popularity_of_periods(summaries: DataFrame, periods: list[tuple[date, date]], beta: float = BETA,
+                          item: str = TRACK) -> DataFrame:
+    """Damped popularity in each period from daily summaries; a period's start is included, its end is not.
+
+    A listener of several days counts once, since sketches are merged and not their estimates added. Periods may
+    overlap. Returns ``period_end, item, plays, listeners_est, score``.
+    """
+    spans = F.array(*[F.struct(F.lit(a).alias("start"), F.lit(b).alias("end")) for a, b in periods])
+    inside = F.filter(spans, lambda p: (p["start"] <= F.col(DAY)) & (F.col(DAY) < p["end"]))
+    wanted = summaries.where(F.col(DAY).between(min(a for a, _ in periods), max(b for _, b in periods)))
+    ends = F.explode(F.transform(inside, lambda p: p["end"])).alias("period_end")
+    t = wanted.select(ends, item, "plays", "users").groupBy("period_end", item).agg(
+        F.sum("plays").alias("plays"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("listeners_est"))
+    return t.withColumn("score", damped_ratio("listeners_est", "plays", beta))
+
+
 def top_popular(scores: DataFrame, k: int = TOP_K, item: str = TRACK) -> DataFrame:
     """The ``k`` best tracks, ties by ascending key: ``position, item, score, …``.
 

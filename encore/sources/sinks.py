@@ -123,6 +123,15 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, key_cols: list[
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` to the table at ``path``, replacing the values of ``by`` that it holds and leaving all others as they are.
+
+    All cores write, each its share of the values.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(tasks, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the new content of the table at ``path`` and return it.
 
