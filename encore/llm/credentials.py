@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.spans import labelled, locate, written
+from encore.llm.spans import given, labelled, locate, near, spread, written
 from encore.llm.storage import saved
 
 KINDS = ("assign", "access", "hex")
@@ -61,13 +61,13 @@ def find_secrets(
         .select("doc_key", "part.*")
     )
     bins = parts.select("doc_key", "start", "end", "kind", F.floor(F.col("start") / scope_chars).alias("bin"))
-    near = bins.select(
+    partners = bins.select(
         "doc_key", F.col("start").alias("at"), F.col("kind").alias("other"),
         F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)).alias("bin"),
     )
     place = F.create_map(*[x for i, k in enumerate(PARTS) for x in (F.lit(k), F.lit(len(KINDS) + i))])
     linked = (
-        bins.join(near, ["doc_key", "bin"])
+        bins.join(partners, ["doc_key", "bin"])
         .where((F.col("kind") != F.col("other")) & (F.abs(F.col("start") - F.col("at")) <= scope_chars))
         # A name and an address alone open nothing: one of the two must be a key.
         .where((F.col("kind") == "key") | (F.col("other") == "key"))
@@ -75,7 +75,9 @@ def find_secrets(
             "start", place[F.col("kind")].alias("order"), "end", "kind")).alias("linked"))
     )
     # What lies within a secret that is reported anyway is not listed again.
-    fresh = F.filter("linked", lambda p: ~F.exists("base", lambda b: (b["start"] <= p["start"]) & (p["end"] <= b["end"])))
+    inside = lambda b, p: (b["start"] <= p["start"]) & (p["end"] <= b["end"])
+    fresh = given(spread(F.col("base")), lambda blocks: F.filter(
+        "linked", lambda p: ~near(blocks, p, lambda b: inside(b, p))))
     return scanned.join(linked, "doc_key", "left").select(
         "doc_id", *[f"n_{k}" for k in KINDS], "base",
         F.when(F.col("linked").isNull(), F.col("base")).otherwise(F.array_sort(F.concat(F.col("base"), fresh))).alias("spans"),

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.spans import labelled, locate, written
+from encore.llm.spans import given, in_blocks, labelled, locate, near, spread, written
 from encore.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,7 +35,6 @@ SHAPED = (
 # Dates are written like identifiers but are none.
 DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
 DATE = rf"^(?:(?:19|20)[0-9]{{2}}[-/.]{DAY}[-/.]{DAY}|{DAY}[-/.]{DAY}[-/.](?:19|20)[0-9]{{2}})(?![0-9])"
-CONTEXT_CHARS = 40
 MARK = "\ufffc"
 
 
@@ -86,27 +85,19 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     ``doc_key`` tells apart rows that share an id but not a text.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = locate(own, "text", PATTERNS | {"shaped": SHAPED})
-
-    def overlaps(kind: str, s: Column) -> Column:
-        return F.exists(kind, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-
-    def mention(s: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(s["start"], F.lit(CONTEXT_CHARS)))
-        after = F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS))
-        kind = F.coalesce(*[F.when(overlaps(k, s), k) for k in KINDS], F.when(s["value"].rlike(DATE), "none"))
-        return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), kind.alias("kind"),
-            F.lower(F.regexp_extract(before, r"(\S+)\s*$", 1)).alias("left"),
-            F.lower(F.regexp_extract(after, r"^\s*(\S+)", 1)).alias("right"),
-        )
+    found = locate(own, "text", PATTERNS | {"shaped": SHAPED}, context=("shaped",))
+
+    def mention(s: Column, base: Column) -> Column:
+        known = [F.when(near(base[k], s, lambda _: F.lit(True)), k) for k in KINDS]
+        kind = F.coalesce(*known, F.when(s["value"].rlike(DATE), "none"))
+        return F.struct(*[s[c].alias(c) for c in ("start", "end", "value")], kind.alias("kind"), s["left"].alias("left"), s["right"].alias("right"))
 
     valid = found.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text", "shaped",
-        *[_valid(k).alias(k) for k in KINDS],
+        "doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "shaped", *[_valid(k).alias(k) for k in KINDS],
     )
-    return valid.select("doc_id", "doc_key", *KINDS, F.transform("shaped", mention).alias("mentions"))
+    base = F.struct(*[spread(F.col(k)).alias(k) for k in KINDS])
+    mentions = given(base, lambda b: F.transform("shaped", lambda s: mention(s, b)))
+    return valid.select("doc_id", "doc_key", *KINDS, mentions.alias("mentions"))
 
 
 def ordinary_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -199,20 +190,30 @@ def find_personal_data(
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans give one mark."""
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">")))))
-            .otherwise(state["out"]).alias("out"),
-        )
+    """The text with each span replaced by its kind in angle brackets; overlapping spans give one mark.
+
+    A position in a text is found by reading up to it, so each block of spans works on its own stretch of text.
+    """
+    def block_step(state: Column, block: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        stretch = F.struct(state["at"].alias("from"), F.substring(text, state["at"] + 1, end - state["at"]).alias("text"))
+
+        def marked(here: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                gap = F.substring(here["text"], inner["at"] - here["from"] + 1, s["start"] - inner["at"])
+                mark = F.array(gap, F.concat(F.lit("<"), s["kind"], F.lit(">")))
+                return F.struct(
+                    F.greatest(inner["at"], s["end"]).alias("at"),
+                    F.when(s["start"] >= inner["at"], F.concat(inner["out"], mark)).otherwise(inner["out"]).alias("out"))
+
+            return F.aggregate(block, F.struct(here["from"].alias("at"), F.array().cast("array<string>").alias("out")), step)
+
+        return given(given(stretch, marked), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(state["out"], F.array(F.array_join(x["out"], ""))).alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda state: F.array_join(F.concat(state["out"], F.array(
-        F.substring(text, state["at"] + 1, F.char_length(text)))), "")
-    return F.aggregate(spans, start, step, rest)
+    return F.aggregate(in_blocks(spans), start, block_step, lambda state: F.array_join(F.concat(
+        state["out"], F.array(F.substring(text, state["at"] + 1, F.char_length(text)))), ""))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
