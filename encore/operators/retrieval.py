@@ -99,8 +99,9 @@ def _chunk_plan(users: DataFrame, items: DataFrame, groups: list[str],
                 max_users: int, max_items: int) -> DataFrame:
     """Per scoring group: how many user chunks and item chunks it is cut into.
 
-    One row per group that has both users and items. An index's buckets grow
-    with the catalogue, so how the plan is joined is left to the planner.
+    One row per group that has both users and items. Parameters bound the
+    number of groups (one, a search's bands, or the leaves of trees of limited
+    depth), so the plan is small enough to broadcast however many rows there are.
     """
     nu = users.groupBy(*groups).agg(F.count(F.lit(1)).alias("_nu"))
     ni = items.groupBy(*groups).agg(F.count(F.lit(1)).alias("_ni"))
@@ -130,7 +131,7 @@ def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot
         items = items.withColumn("_g", F.lit(0))
     if plan is None:
         plan = _chunk_plan(users, items, g, max_users, max_items)
-    plan = plan.select(*g, "_su", "_si")
+    plan = F.broadcast(plan.select(*g, "_su", "_si"))
     u = users.join(plan, g).select(
         *g, user_col, "features",
         F.pmod(F.xxhash64(user_col), F.col("_su")).cast("int").alias("_cu"),
