@@ -35,6 +35,21 @@ def keep_users(log: DataFrame, users: DataFrame) -> DataFrame:
     return log.join(users.select(USER), USER, "left_semi")
 
 
+#: Tasks that share the rows of one user in :func:`join_users`.
+USER_PARTS = 32
+
+
+def join_users(rows: DataFrame, users: DataFrame, spread_by: list[str], parts: int = USER_PARTS) -> DataFrame:
+    """Rows of the users in ``users`` with that table's other columns.
+
+    A heavy user's rows are dealt to several tasks by a hash of ``spread_by``; the far smaller ``users`` is repeated for
+    each of them.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int"))
+    repeated = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [USER, "_part"]).drop("_part")
+
+
 def active_listens(log: DataFrame, min_interactions: int = MIN_INTERACTIONS) -> DataFrame:
     """The rows of active users, identical rows kept as often as they occur."""
     return keep_users(log, active_users(log, min_interactions))

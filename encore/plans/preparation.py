@@ -59,7 +59,7 @@ def sample_listens_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = Tables(spark, tables_dir).train_listens()
     fraction = F.least(F.lit(1.0), LISTENS_PER_USER / F.col("num_interactions"))
     fractions = I.active_users(log).select(USER, fraction.alias("fraction"))
-    return S.sample_by_user(D.number_listens(I.keep_users(log, fractions)), fractions).select(
+    return S.sample_by_user(D.number_listens(log), fractions).select(
         USER, TRACK, TIME, F.col("occurrence").cast("int").alias("occurrence"), "fraction")
 
 
