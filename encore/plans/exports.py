@@ -72,75 +72,83 @@ STORED_COUNTS = T.StructType(
     ]
 )
 
-LEDGER = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType())])
+LEDGER = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("finished", T.BooleanType())])
 
 
 class CountStore:
-    """A play-count table that takes batches of counts by merge.
+    """A play-count table in user buckets that takes batches of counts by merge.
 
-    Each merge writes a new version of the table and then records the batch
-    in an append-only ledger; the ledger's newest entry names the current
-    version. A batch already in the ledger is not merged again, and a merge
-    stopped before its ledger entry leaves the previous version current, so
-    retries are safe. Older versions are kept for reproducibility.
+    A merge rewrites the buckets of the batch's users and leaves the files of all others as they are. A ledger
+    records when a batch starts and when it is finished; a finished one is not merged again. Each row names the
+    batch that changed it last, so repeating a merge that stopped halfway adds only what is still missing. Until it
+    is repeated, no other batch is taken. Readers may see some buckets before and some after a running merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path
+        self.buckets = buckets
 
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LEDGER).parquet(f"{self.path}/ledger")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return None
+    def _batches(self) -> dict[str, bool]:
+        """Whether each batch is finished, from at most two ledger rows a batch."""
+        if not sinks.exists(self.spark, f"{self.path}/ledger"):
+            return {}
+        ledger = self.spark.read.schema(LEDGER).parquet(f"{self.path}/ledger")
+        return {r[0]: r[1] for r in ledger.groupBy("batch_id").agg(F.bool_or("finished")).collect()}
 
-    def _entries(self) -> list:
-        ledger = self._ledger()
-        return [] if ledger is None else ledger.collect()  # one row per applied batch
+    def _record(self, batch_id: str, finished: bool) -> None:
+        entry = self.spark.createDataFrame([(batch_id, finished)], LEDGER)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+
+    def _stored(self) -> DataFrame:
+        schema = T.StructType([*STORED_COUNTS.fields, T.StructField(sinks.BUCKET_COL, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/counts")
 
     def current(self) -> DataFrame:
-        entries = self._entries()
-        if not entries:
+        if not self._batches():
             raise FileNotFoundError(f"no count table at {self.path}")
-        version = max(r["version"] for r in entries)
-        return self.spark.read.schema(STORED_COUNTS).parquet(f"{self.path}/v{version}")
-
-    def _commit(self, table: DataFrame, batch_id: str, version: int) -> None:
-        table.write.mode("overwrite").parquet(f"{self.path}/v{version}")
-        self.spark.createDataFrame([(batch_id, version)], LEDGER).write.mode("append").parquet(
-            f"{self.path}/ledger"
-        )
+        return self._stored().drop(sinks.BUCKET_COL)
 
     def create(self, counts: DataFrame, batch_id: str = "initial") -> None:
-        """Store ``counts`` as version 0 unless the table already exists."""
-        if self._entries():
+        """Store ``counts`` as the table's first content unless the table already exists."""
+        if self._batches():
             return
-        self._commit(counts.select(USER, TRACK, "count", F.lit(batch_id).alias("last_batch")), batch_id, 0)
+        first = counts.select(USER, TRACK, "count", F.lit(batch_id).alias("last_batch"))
+        sinks.write_partitioned(first, f"{self.path}/counts", USER, self.buckets)
+        self._record(batch_id, True)
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Add ``batch`` counts into the table by (user, key); a no-op for a seen batch."""
-        entries = self._entries()
-        if any(r["batch_id"] == batch_id for r in entries):
+        """Add the counts of ``batch`` (one row per user and key) to the table; a finished batch changes nothing."""
+        batches = self._batches()
+        if not batches:
+            raise FileNotFoundError(f"no count table at {self.path}")
+        if batches.get(batch_id):
             return self.current()
-        stored = self.current()
-        b = batch.select(USER, TRACK, F.col("count").alias("_add"))
-        merged = stored.join(b, [USER, TRACK], "full").select(
+        stopped = [name for name, finished in batches.items() if not finished and name != batch_id]
+        if stopped:
+            raise RuntimeError(f"the merge of batch {stopped[0]!r} stopped halfway; repeat it first")
+        if batch_id not in batches:
+            self._record(batch_id, False)
+        bucket = sinks.user_bucket(USER, self.buckets)
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most one row a bucket
+        stored = self._stored().where(F.col(sinks.BUCKET_COL).isin(touched)).drop(sinks.BUCKET_COL)
+        added = F.when(F.col("last_batch").eqNullSafe(F.lit(batch_id)), 0).otherwise(F.coalesce("_add", F.lit(0)))
+        merged = stored.join(batch.select(USER, TRACK, F.col("count").alias("_add")), [USER, TRACK], "full").select(
             USER,
             TRACK,
-            (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("count"),
+            (F.coalesce("count", F.lit(0)) + added).cast("long").alias("count"),
             F.when(F.col("_add").isNotNull(), F.lit(batch_id)).otherwise(F.col("last_batch")).alias("last_batch"),
         )
-        self._commit(merged, batch_id, max(r["version"] for r in entries) + 1)
+        if touched:
+            sinks.write_partitioned(merged, f"{self.path}/counts", USER, self.buckets, only_present=True)
+        self._record(batch_id, True)
         return self.current()
 
 
 def upsert_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the test log's play counts into the stored training play counts."""
     t = Tables(spark, tables_dir)
-    store = CountStore(spark, job_dir(spark, "upsert_play_counts", input_key(spark, tables_dir)))
+    store = CountStore(spark, job_dir(spark, "stored_play_counts", input_key(spark, tables_dir)))
     store.create(I.play_counts(t.train_listens()), "train_listens")
     batch_id = "test_listens"
     merged = store.merge(I.play_counts(t.test_listens()), batch_id)

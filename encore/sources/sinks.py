@@ -24,7 +24,8 @@ def user_bucket(user: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "user_id", buckets: int | None = 64) -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "user_id", buckets: int | None = 64,
+                      only_present: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by user bucket.
 
     With ``buckets=None`` the table is partitioned by the raw ``by`` column
@@ -32,14 +33,17 @@ def write_partitioned(df: DataFrame, path: str, by: str = "user_id", buckets: in
     by the partition value first so each task writes few files; the clustering
     is a rebalance, so adaptive execution splits a partition that a heavy user
     or a large bucket makes too big instead of writing it from one task.
+    With ``only_present``, partitions without a row in ``df`` keep their files;
+    ``df`` may then be read from the same table.
     """
+    mode = "dynamic" if only_present else "static"
     if buckets is None:
         out = df.hint("rebalance", by).sortWithinPartitions(by)
-        out.write.mode("overwrite").partitionBy(by).parquet(path)
+        out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
         return
     out = df.withColumn(BUCKET_COL, user_bucket(by, buckets))
     out = out.hint("rebalance", BUCKET_COL).sortWithinPartitions(BUCKET_COL, by)
-    out.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BUCKET_COL).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
