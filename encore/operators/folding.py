@@ -1,6 +1,6 @@
-"""Vectors for new users from their own listens, with all track vectors kept as they are.
+"""Vectors for new users from their own listens, with all track vectors kept as they are; or for new tracks from users.
 
-This is the user half of an implicit ALS step (Hu, Koren and Volinsky, 2008): each user's vector solves one small
+This is one half of an implicit ALS step (Hu, Koren and Volinsky, 2008): each user's vector solves one small
 linear system. What the system needs are sums over the user's tracks, so Spark adds them up like any other
 aggregate: every task sums what it holds, and a heavy user costs one partial row per task.
 """
@@ -52,27 +52,31 @@ def solve_users(batches: Iterator[pa.RecordBatch], gram: np.ndarray, reg: float)
         yield batch.drop_columns(["sums"]).append_column("features", pa.array([*found], pa.list_(pa.float64())))
 
 
-def fold_in(counts: DataFrame, tracks: DataFrame, reg: float = 0.1, alpha: float = 0.5) -> DataFrame:
+def fold_in(counts: DataFrame, tracks: DataFrame, reg: float = 0.1, alpha: float = 0.5,
+            owner: str = USER, item: str = TRACK) -> DataFrame:
     """A vector for every user of ``counts`` who played a track with a vector.
 
     ``counts``: ``user_id, recording_msid, count``; ``tracks``: ``recording_msid, features``, all of one length.
     With track vectors y and plays c, a user's vector x solves
     (Σ_all y yᵀ + Σ_played α·c·y yᵀ + reg·n·I) x = Σ_played (1 + α·c) y for n played tracks. ``reg`` must be
     positive, so that each system has one solution. Returns ``user_id, n_tracks, plays, features``.
+
+    ``owner`` and ``item`` name the columns of the side that gets vectors and of the side that has them. Swapped, they
+    give tracks a vector from their listeners, whose number is then in ``n_tracks``.
     """
+    schema = f"{owner} {counts.schema[owner].dataType.simpleString()}, n_tracks long, plays long, features array<double>"
     first = tracks.select(F.size("features").alias("rank")).first()
     if first is None:
-        return counts.sparkSession.createDataFrame([], "user_id long, n_tracks long, plays long, features array<double>")
+        return counts.sparkSession.createDataFrame([], schema)
     rank = first["rank"]
-    known = counts.join(tracks.select(TRACK, F.col("features").cast("array<double>").alias("v")), TRACK)
+    known = counts.join(tracks.select(item, F.col("features").cast("array<double>").alias("v")), item)
     weight = F.col("count") * F.lit(float(alpha))
     halves = [F.sum(weight * F.col("v")[i] * F.col("v")[j]) for i, j in _upper(rank)]
     right = [F.sum((weight + 1.0) * F.col("v")[i]) for i in range(rank)]
-    sums = known.groupBy(USER).agg(
+    sums = known.groupBy(owner).agg(
         F.count(F.lit(1)).alias("n_tracks"), F.sum("count").alias("plays"), F.array(*halves, *right).alias("sums"))
     gram = gram_matrix(tracks, rank)
-    return sums.mapInArrow(
-        lambda batches: solve_users(batches, gram, reg), "user_id long, n_tracks long, plays long, features array<double>")
+    return sums.mapInArrow(lambda batches: solve_users(batches, gram, reg), schema)
 
 
 ship_with_tasks(sys.modules[__name__])

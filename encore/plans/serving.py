@@ -51,6 +51,30 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.replace_table(lists.select(columns).unionByName(popular.select(columns)), f"{out}/lists")
 
 
+def refresh_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the saved model up to date with both logs without fitting it again.
+
+    Tracks that the model lacks get a vector from the listeners it knows; then every listener's vector is solved anew
+    from their plays, new tracks included. Saved tracks keep theirs. Both vector tables are written as one table with
+    a partition for each ``side``, so a stopped run leaves the old model whole. ``status`` is 'new', 'updated' or 'kept'.
+    """
+    t = Tables(spark, tables_dir)
+    out = job_dir(spark, "refresh_factors", run_key(tables_dir))
+    counts = sinks.replace_table(I.play_counts(t.train_listens().unionByName(t.test_listens())), f"{out}/counts")
+    features = F.col("features").cast("array<double>").alias("features")
+    users, tracks = t.user_factors().select(USER, features), t.track_factors().select(TRACK, features)
+    unknown = counts.join(tracks.select(TRACK), TRACK, "left_anti")
+    new = fold_in(unknown, users, owner=TRACK, item=USER).select(TRACK, F.lit("new").alias("status"), "features")
+    tracks = sinks.replace_table(tracks.select(TRACK, F.lit("kept").alias("status"), "features").unionByName(new), f"{out}/tracks")
+    solved = fold_in(counts, tracks).select(USER, F.col("features").alias("solved"))
+    status = F.when(F.col("features").isNull(), "new").when(F.col("solved").isNull(), "kept").otherwise("updated")
+    refreshed = users.join(solved, USER, "full").select(
+        F.lit("user").alias("side"), USER, F.lit(None).cast("string").alias(TRACK), status.alias("status"),
+        F.coalesce("solved", "features").alias("features"))
+    model = refreshed.unionByName(tracks.select(F.lit("track").alias("side"), TRACK, "status", "features"), allowMissingColumns=True)
+    return sinks.replace_table(model, f"{out}/model", by=("side",)).select("side", USER, TRACK, "status", "features")
+
+
 def length_bound_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the catalogue the length-bounded search scores for each user's exact top 100."""
     t = Tables(spark, tables_dir)

@@ -136,13 +136,14 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> None:
     df.repartition(tasks, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the new content of the table at ``path`` and return it.
 
     Each write goes to a folder of its own, and counts from the moment Spark marks it as finished. Readers see the old
     table until then and the new one afterwards, also when a write stops halfway. Older folders stay for running readers.
+    ``by`` names columns to partition by.
     """
-    df.write.parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    df.write.partitionBy(*by).parquet(f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}")
     return current_table(df.sparkSession, path)
 
 

@@ -153,3 +153,30 @@ def test_fractions_of_none_and_all(spark, small_dir):
     fractions = spark.createDataFrame([(users[0], 0.0), (users[1], 1.0)], "user_id long, fraction double")
     kept = splits.sample_by_user(numbered, fractions).groupBy("user_id").count().collect()
     assert [tuple(r) for r in kept] == [(users[1], numbered.where(F.col("user_id") == users[1]).count())]
+
+
+def systems(rows, vectors, own, other):
+    """Plays of known vectors for each row of ``own``, and their solutions."""
+    counts = {}
+    for r in rows.itertuples():
+        if getattr(r, other) in vectors:
+            counts.setdefault(getattr(r, own), {})[getattr(r, other)] = r.c
+    return {key: found[2] for key, found in solved(counts, vectors).items()}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_refreshed_vectors_solve_their_systems(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    got = serving.refresh_factors(spark, folder).toPandas()
+    counts = duck(folder, """SELECT user_id, recording_msid, count(*) AS c FROM (
+        SELECT user_id, recording_msid FROM train_listens UNION ALL SELECT user_id, recording_msid FROM test_listens)
+        WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL GROUP BY ALL""")
+    users = {r.user_id: r.features.astype(float) for r in duck(folder, "SELECT * FROM user_factors").itertuples()}
+    tracks = {r.recording_msid: r.features.astype(float) for r in duck(folder, "SELECT * FROM track_factors").itertuples()}
+    new = systems(counts[~counts["recording_msid"].isin(tracks)], users, "recording_msid", "user_id")
+    again = systems(counts, tracks | new, "user_id", "recording_msid")
+    assert new and len(got) == len(users.keys() | again.keys()) + len(tracks) + len(new)
+    for r in got.itertuples():
+        key, saved, changed = (r.user_id, users, again) if r.side == "user" else (r.recording_msid, tracks, new)
+        assert r.status == ("kept" if key not in changed else "updated" if key in saved else "new")
+        np.testing.assert_allclose(r.features, changed.get(key, saved.get(key)), rtol=1e-7, atol=1e-10)
