@@ -26,8 +26,10 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 #: Single letters in a row, as in "i d i o t".
 SPELLED = re.compile(r"(?<!\w)\w(?:[\s.*_-]{1,3}\w(?!\w)){3,}")
 NOT_LETTERS = re.compile(r"[^\w\n]+|_")
-WIDTH = 24
-SYMBOLS = 32
+#: Letters read at once, and the most that a landmark may have.
+WIDTH, LONGEST = 24, 18
+#: Bits of a letter's own code, which hold every letter there is.
+BITS = 20
 #: Places of the second and third letter after the first, and the weight of each gap.
 GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 DECAY = 0.7
@@ -66,11 +68,9 @@ def plain(words: list[str]) -> list[str]:
 def subsequences(words: list[str]) -> np.ndarray:
     """Codes of each word's gapped three-letter subsequences, by gap and place; 0 where there is none."""
     letters = np.array([w[:WIDTH] for w in words], dtype=f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
-    symbol = np.where((letters >= 97) & (letters <= 122), letters - 96, 27 + letters % 5).astype(np.int32)
-    symbol[letters == 0] = 0
-    padded = np.pad(symbol, ((0, 0), (0, 4)))
+    padded = np.pad(letters.astype(np.int64), ((0, 0), (0, 4)))
     at = lambda gap: padded[:, gap:gap + WIDTH]
-    codes = [np.where(at(c) > 0, (at(0) * SYMBOLS + at(b)) * SYMBOLS + at(c), 0) for b, c in GAPS]
+    codes = [np.where(at(c) > 0, (at(0) << 2 * BITS) | (at(b) << BITS) | at(c), 0) for b, c in GAPS]
     return np.stack(codes, axis=1)
 
 
@@ -87,34 +87,57 @@ def norms(codes: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(owner, sums * sums, len(codes)))
 
 
+SIEVE = 18
+
+
+def sieve(codes: np.ndarray) -> np.ndarray:
+    """A place for each subsequence in a small table that tells most of the unknown ones apart."""
+    return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SIEVE)
+
+
 class Similarity:
     """How far each word's similarity to each landmark exceeds the floor."""
 
     def __init__(self, landmarks: tuple[str, ...], floor: float):
         self.floor, self.size = floor, len(landmarks)
+        # Neighbouring stretches of a long string share as many letters as the longest landmark has.
+        self.step = WIDTH - max(map(len, landmarks), default=0) + 1
         codes = subsequences([*landmarks])
-        self.table = np.zeros((SYMBOLS ** 3, len(landmarks)))
-        for i, (word, norm) in enumerate(zip(codes, norms(codes))):
+        # Row 0 stands for all subsequences that no landmark has.
+        self.codes = np.union1d(codes, 0)
+        self.table = np.zeros((len(self.codes), len(landmarks)))
+        for i, (word, norm) in enumerate(zip(np.searchsorted(self.codes, codes), norms(codes))):
             for gap, weight in enumerate(WEIGHTS):
                 np.add.at(self.table[:, i], word[gap], weight / max(norm, 1e-9))
         self.table[0] = 0
-        self.used = self.table.any(1)
         self.most = self.table.max(1).astype(np.float32)
+        self.maybe = np.zeros(1 << SIEVE, bool)
+        self.maybe[sieve(self.codes[1:])] = True
         self.known = Remembered(self.closest)
 
+    def rows(self, codes: np.ndarray) -> np.ndarray:
+        """The table's row for each subsequence. Only those that pass the sieve are looked up."""
+        found = np.zeros(codes.shape, np.int32)
+        some = np.nonzero(self.maybe[sieve(codes)])
+        wanted = codes[some]
+        row = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
+        found[some] = np.where(self.codes[row] == wanted, row, 0)
+        return found
+
     def vectors(self, words: list[str]) -> np.ndarray:
         codes = subsequences(words)
+        rows = self.rows(codes)
         # No landmark shares more with a word than the best one for each subsequence, and a word's norm is
         # at least that of its subsequences taken as different: few words can pass the floor.
-        shared = self.most[codes].sum(2) @ WEIGHTS
+        shared = self.most[rows].sum(2) @ WEIGHTS
         least = np.sqrt((codes > 0).sum(2) @ WEIGHTS ** 2)
         near = np.flatnonzero(shared > self.floor * least)
         out = np.zeros((len(words), self.size))
-        codes = codes[near]
-        word, gap, place = np.nonzero(self.used[codes])
+        codes, rows = codes[near], rows[near]
+        word, gap, place = np.nonzero(rows)
         if len(word):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            parts = self.table[codes[word, gap, place]] * WEIGHTS[gap][:, None]
+            parts = self.table[rows[word, gap, place]] * WEIGHTS[gap][:, None]
             out[near[word[first]]] = np.add.reduceat(parts, first) / np.maximum(norms(codes[word[first]]), 1e-9)[:, None]
         return np.maximum(out - self.floor, 0)
 
@@ -123,7 +146,7 @@ class Similarity:
         pieces, owner = [], []
         for i, word in enumerate(plain(new)):
             # A very long string is read in overlapping stretches.
-            cut = [word] if len(word) <= WIDTH else [word[k:k + WIDTH] for k in range(0, len(word) - WIDTH // 2, WIDTH // 2)]
+            cut = [word] if len(word) <= WIDTH else [word[k:k + WIDTH] for k in range(0, len(word) - WIDTH + self.step, self.step)]
             pieces += cut
             owner += [i] * len(cut)
         best = np.zeros((len(new), self.size))
@@ -159,7 +182,7 @@ def choose_landmarks(sample: DataFrame, how: Fit) -> tuple[str, ...]:
     """The words whose presence tells most about the label, from the sample (text, toxic)."""
     @F.pandas_udf("array<string>")
     def letters(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted({w for w in plain(chunks(x)) if 3 <= len(w) <= WIDTH}) for x in texts])
+        return pd.Series([sorted({w for w in plain(chunks(x)) if 3 <= len(w) <= LONGEST}) for x in texts])
 
     n = {row[0]: row[1] for row in sample.groupBy("toxic").count().collect()}
     if len(n) < 2:
