@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import TRACK, USER
+from encore.operators.retrieval import TIE, rank_candidates
 from encore.session import ship_with_tasks
 
 
@@ -68,15 +69,60 @@ def fold_in(counts: DataFrame, tracks: DataFrame, reg: float = 0.1, alpha: float
     first = tracks.select(F.size("features").alias("rank")).first()
     if first is None:
         return counts.sparkSession.createDataFrame([], schema)
-    rank = first["rank"]
+    sums, gram = systems(counts, tracks, first["rank"], alpha, owner, item), gram_matrix(tracks, first["rank"])
+    return sums.mapInArrow(lambda batches: solve_users(batches, gram, reg), schema)
+
+
+def systems(counts: DataFrame, tracks: DataFrame, rank: int, alpha: float, owner: str = USER, item: str = TRACK) -> DataFrame:
+    """What each user's system adds to the part that all share: a matrix's upper half and the right side, as ``sums``."""
     known = counts.join(tracks.select(item, F.col("features").cast("array<double>").alias("v")), item)
     weight = F.col("count") * F.lit(float(alpha))
     halves = [F.sum(weight * F.col("v")[i] * F.col("v")[j]) for i, j in _upper(rank)]
     right = [F.sum((weight + 1.0) * F.col("v")[i]) for i in range(rank)]
-    sums = known.groupBy(owner).agg(
+    return known.groupBy(owner).agg(
         F.count(F.lit(1)).alias("n_tracks"), F.sum("count").alias("plays"), F.array(*halves, *right).alias("sums"))
-    gram = gram_matrix(tracks, rank)
-    return sums.mapInArrow(lambda batches: solve_users(batches, gram, reg), schema)
+
+
+def weigh_listed(batches: Iterator[pa.RecordBatch], gram: np.ndarray, reg: float) -> Iterator[pa.RecordBatch]:
+    """For each user's listed track z the vector A⁻¹z, with A the matrix of the user's system."""
+    rank = len(gram)
+    for batch in batches:
+        if not len(batch):
+            continue
+        sums = batch["sums"].flatten().to_numpy().reshape(len(batch), -1)
+        left = gram + full_matrices(sums[:, :-rank], rank) + reg * batch["n_tracks"].to_numpy()[:, None, None] * np.eye(rank)
+        listed = batch["features"].flatten().to_numpy().reshape(len(batch), rank, 1)
+        found = np.linalg.solve(left, listed)[:, :, 0]
+        yield batch.drop_columns(["sums", "n_tracks", "features"]).append_column("pull", pa.array([*found], pa.list_(pa.float64())))
+
+
+def explain_lists(lists: DataFrame, counts: DataFrame, tracks: DataFrame, k: int = 3, reg: float = 0.1,
+                  alpha: float = 0.5) -> DataFrame:
+    """The ``k`` played tracks that contribute most to each listed track's score under :func:`fold_in`.
+
+    A score is xᵀz, and x = A⁻¹ Σ (1 + α·c) y is a sum over played tracks, so each has its own share
+    (1 + α·c) yᵀA⁻¹z. ``lists``: ``user_id, position, recording_msid`` with few rows a user. Returns ``user_id,
+    position, reason_position, reason_msid, contribution``.
+    """
+    vectors = tracks.select(TRACK, F.col("features").cast("array<double>").alias("features"))
+    rank = vectors.select(F.size("features")).first()[0]
+    gram = gram_matrix(vectors, rank)
+    asked = lists.select(USER, "position", TRACK).join(vectors, TRACK).drop(TRACK)
+    pulls = asked.join(systems(counts, vectors, rank, alpha).drop("plays"), USER).mapInArrow(
+        lambda batches: weigh_listed(batches, gram, reg), "user_id long, position int, pull array<double>")
+    share = sum((F.col("features")[i] * F.col("pull")[i] for i in range(rank)), F.lit(0.0)) * (F.col("count") * alpha + 1.0)
+    played = counts.join(vectors, TRACK)
+    shares = lambda wanted: played.join(wanted, USER).withColumn("score", share)
+    # Spark keeps only the first k rows of a limited window in each task. What ties with the k-th is found afterwards.
+    listed = Window.partitionBy(USER, "position")
+    ahead = shares(pulls).withColumn("n", F.row_number().over(listed.orderBy(F.desc("score")))).where(F.col("n") <= k)
+    edges = ahead.groupBy(USER, "position").agg(F.min("score").alias("edge"))
+    near = F.col("score") >= F.col("edge") - F.abs("edge") * (10 * TIE)
+    close = shares(pulls.join(edges, [USER, "position"])).where(near)
+    place = F.struct(USER, "position").alias("place")
+    ranked = rank_candidates(close.select(place, TRACK, "score"), k, "place", TRACK, repeats=False)
+    return ranked.select("place.*", F.col("position").alias("reason_position"), F.col(TRACK).alias("reason_msid"),
+                         F.col("score").alias("contribution"))
 
 
 ship_with_tasks(sys.modules[__name__])

@@ -36,7 +36,7 @@ USER_BATCH = 256
 TIE = 1e-9
 
 
-def top_k_indices(scores: np.ndarray, k: int) -> np.ndarray:
+def top_k_indices(scores: np.ndarray, k: int, tie: float = TIE) -> np.ndarray:
     """Column indices of each row's ``k`` largest scores, best first.
 
     Columns are assumed sorted by item key, so tied scores resolve to the
@@ -52,20 +52,20 @@ def top_k_indices(scores: np.ndarray, k: int) -> np.ndarray:
         # Pull in every column tied with the k-th score, directly or through others.
         cand = np.flatnonzero(row >= edge)
         while True:
-            wider = np.flatnonzero(row > edge - TIE * abs(edge))
+            wider = np.flatnonzero(row > edge - tie * abs(edge))
             if len(wider) <= len(cand):
                 break
             cand, edge = wider, row[wider].min()
         cand = cand[np.argsort(-row[cand], kind="stable")]
         s = row[cand]
-        gap = s[:-1] - s[1:] >= TIE * np.maximum(np.abs(s[:-1]), np.abs(s[1:]))
+        gap = s[:-1] - s[1:] >= tie * np.maximum(np.abs(s[:-1]), np.abs(s[1:]))
         group = np.append(0, np.cumsum(gap & (s[:-1] > s[1:])))
         out[r] = cand[np.lexsort((cand, group))[:kk]]
     return out
 
 
 def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
-                 user_col: str, item_col: str) -> pd.DataFrame:
+                 user_col: str, item_col: str, skip: pd.DataFrame | None = None, tie: float = TIE) -> pd.DataFrame:
     empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="object"),
                           "score": pd.Series([], dtype="float64")})
     if users.empty or items.empty:
@@ -78,15 +78,27 @@ def _score_block(users: pd.DataFrame, items: pd.DataFrame, k: int, metric: str,
     if metric == "cosine":
         inorm = np.linalg.norm(iv, axis=1)
         unorm = np.linalg.norm(uv, axis=1)
+    if skip is not None:
+        barred = np.stack([pd.Index(ids).get_indexer(skip[user_col]), pd.Index(keys).get_indexer(skip[item_col])])
+        barred = barred[:, (barred >= 0).all(axis=0)]
     parts = []
     for start in range(0, len(uv), USER_BATCH):
         u = uv[start:start + USER_BATCH]
         s = u @ iv.T
         if metric == "cosine":
             s = s / np.outer(unorm[start:start + USER_BATCH], inorm)
-        top = top_k_indices(s, k)
+        if skip is None:
+            top = top_k_indices(s, k, tie)
+        else:
+            row, col = barred[:, (barred[0] >= start) & (barred[0] < start + len(u))]
+            s[row - start, col] = -np.inf
+            with np.errstate(invalid="ignore"):
+                top = top_k_indices(s, k, tie)
         rows = np.repeat(np.arange(len(u)), top.shape[1])
         cols = top.reshape(-1)
+        if skip is not None:
+            left = s[rows, cols] > -np.inf
+            rows, cols = rows[left], cols[left]
         parts.append(pd.DataFrame({
             user_col: ids[start:start + USER_BATCH][rows],
             item_col: keys[cols],
@@ -117,13 +129,15 @@ def _chunk_plan(users: DataFrame, items: DataFrame, groups: list[str],
 def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot",
                   groups: tuple[str, ...] = (), user_col: str = USER, item_col: str = TRACK,
                   max_users: int = MAX_USERS_PER_BLOCK, max_items: int = MAX_ITEMS_PER_BLOCK,
-                  plan: DataFrame | None = None) -> DataFrame:
+                  plan: DataFrame | None = None, skip: DataFrame | None = None, tie: float = TIE) -> DataFrame:
     """Each user's ``k`` best items within every group they share.
 
     ``users``: ``*groups, user_col, features``; ``items``: ``*groups,
     item_col, features``. Returns candidate rows ``user_col, item_col,
     score`` (at most k per user and chunk pair); :func:`rank_candidates`
-    turns them into final lists.
+    turns them into final lists. In a search without groups, the pairs
+    ``user_col, item_col`` of ``skip`` are left out; each goes only to the
+    block that scores it.
     """
     g = list(groups) or ["_g"]
     if not groups:
@@ -148,19 +162,31 @@ def blocked_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot
         T.StructField("score", T.DoubleType()),
     ])
 
+    keys = [*g, "_cu", "_ci"]
+    u = u.select(*keys, user_col, "features")
+    with_skipped = skip is not None
+    if with_skipped:
+        barred = skip.withColumn("_g", F.lit(0)).join(plan, g).select(
+            *g, user_col, item_col, F.pmod(F.xxhash64(user_col), F.col("_su")).cast("int").alias("_cu"),
+            F.pmod(F.xxhash64(item_col), F.col("_si")).cast("int").alias("_ci"))
+        u = u.unionByName(barred, allowMissingColumns=True)
+
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _score_block(left, right, k, metric, user_col, item_col)
+        skipped = None
+        if with_skipped:
+            pair = left[item_col].notna()
+            left, skipped = left[~pair], left[pair]
+        return _score_block(left, right, k, metric, user_col, item_col, skipped, tie)
 
-    keys = [*g, "_cu", "_ci"]
     return (
-        u.select(*keys, user_col, "features").groupBy(*keys)
+        u.groupBy(*keys)
         .cogroup(i.select(*keys, item_col, "features").groupBy(*keys))
         .applyInPandas(score, schema)
     )
 
 
 def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: str = TRACK,
-                    repeats: bool = True) -> DataFrame:
+                    repeats: bool = True, tie: float = TIE) -> DataFrame:
     """Final lists from candidate rows: one row per item, best k, positions 1…k.
 
     With ``repeats``, an item may come from several groups and counts once;
@@ -171,7 +197,7 @@ def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: st
     by_user = Window.partitionBy(user_col)
     down = by_user.orderBy(F.desc("score"), F.asc(item_col))
     before = F.lag("score").over(down)
-    apart = (before > F.col("score")) & (before - F.col("score") >= TIE * F.greatest(F.abs(before), F.abs("score")))
+    apart = (before > F.col("score")) & (before - F.col("score") >= tie * F.greatest(F.abs(before), F.abs("score")))
     grouped = cands.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn("_tie", F.sum("_apart").over(down))
     return (
         grouped.withColumn("position", F.row_number().over(by_user.orderBy("_tie", item_col)))
@@ -181,9 +207,12 @@ def rank_candidates(cands: DataFrame, k: int, user_col: str = USER, item_col: st
 
 
 def exact_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot",
-                user_col: str = USER, item_col: str = TRACK) -> DataFrame:
+                user_col: str = USER, item_col: str = TRACK, skip: DataFrame | None = None,
+                tie: float = TIE) -> DataFrame:
     """Exact top ``k`` over the whole catalogue: ``user, position, item, score``.
 
+    Pairs of user and item in ``skip`` are never listed; the next best take their place.
+
     With ``metric='cosine'`` users and items with all-zero vectors are left
     out, since their angle is undefined.
     """
@@ -191,8 +220,8 @@ def exact_top_k(users: DataFrame, items: DataFrame, k: int, metric: str = "dot",
         users = users.where(~is_zero_vector("features"))
         items = items.where(~is_zero_vector("features"))
     cands = blocked_top_k(users.select(user_col, "features"), items.select(item_col, "features"), k, metric,
-                          user_col=user_col, item_col=item_col)
-    return rank_candidates(cands, k, user_col, item_col, repeats=False)
+                          user_col=user_col, item_col=item_col, skip=skip, tie=tie)
+    return rank_candidates(cands, k, user_col, item_col, repeats=False, tie=tie)
 
 
 ship_with_tasks(sys.modules[__name__])

@@ -9,7 +9,8 @@ from encore import TRACK, USER
 from encore.functions import is_zero_vector
 from encore.operators import interactions as I
 from encore.operators.bounded_search import bounded_top_k
-from encore.operators.folding import fold_in
+from encore.operators.folding import explain_lists, fold_in
+from encore.operators.retrieval import exact_top_k
 from encore.plans.popularity import shared_list_for_users, top_popular
 from encore.session import job_dir, run_key
 from encore.sources import sinks
@@ -75,6 +76,21 @@ def refresh_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.replace_table(model, f"{out}/model", by=("side",)).select("side", USER, TRACK, "status", "features")
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's 10 best tracks that they haven't played, and for each the 3 played ones that speak most for it."""
+    t = Tables(spark, tables_dir)
+    out = job_dir(spark, "explain_recommendations", run_key(tables_dir))
+    tracks = t.track_factors()
+    played = I.play_counts(t.train_listens()).join(tracks.select(TRACK), TRACK, "left_semi")
+    played = sinks.replace_table(played, f"{out}/played")
+    vectors = sinks.replace_table(fold_in(played, tracks), f"{out}/vectors")
+    lists = exact_top_k(vectors, tracks, 10, skip=played.select(USER, TRACK))
+    lists = sinks.replace_table(lists, f"{out}/lists")
+    reasons = explain_lists(lists, played, tracks)
+    return lists.join(reasons, [USER, "position"]).select(
+        USER, "position", TRACK, "score", "reason_position", "reason_msid", "contribution")
+
+
 def length_bound_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the catalogue the length-bounded search scores for each user's exact top 100."""
     t = Tables(spark, tables_dir)

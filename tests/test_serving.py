@@ -180,3 +180,44 @@ def test_refreshed_vectors_solve_their_systems(spark, folder, request):
         key, saved, changed = (r.user_id, users, again) if r.side == "user" else (r.recording_msid, tracks, new)
         assert r.status == ("kept" if key not in changed else "updated" if key in saved else "new")
         np.testing.assert_allclose(r.features, changed.get(key, saved.get(key)), rtol=1e-7, atol=1e-10)
+
+
+def test_recommended_tracks_are_new_and_explained(spark, small_dir):
+    got = serving.explain_recommendations(spark, small_dir).toPandas()
+    tracks = {r.recording_msid: r.features.astype(float) for r in duck(small_dir, "SELECT * FROM track_factors").itertuples()}
+    counts = duck(small_dir, """SELECT user_id, recording_msid, count(*) AS c FROM train_listens WHERE user_id IS NOT NULL
+                                AND recording_msid IN (SELECT recording_msid FROM track_factors) GROUP BY ALL""")
+    keys = np.array(sorted(tracks))
+    every = np.stack([tracks[x] for x in keys])
+    assert set(got["user_id"]) == set(counts["user_id"])
+    assert not got.duplicated(["user_id", "position", "reason_position"]).any()
+    for user, own in counts.groupby("user_id"):
+        y = np.stack([tracks[x] for x in own["recording_msid"]])
+        c = own["c"].to_numpy(float)
+        left = every.T @ every + (0.5 * c[:, None] * y).T @ y + 0.1 * len(own) * np.eye(y.shape[1])
+        shares = np.linalg.solve(left, ((1 + 0.5 * c)[:, None] * y).T).T @ every.T  # a row per played track
+        scores = shares.sum(axis=0)
+        scores[np.isin(keys, own["recording_msid"])] = -np.inf
+        mine = got[got["user_id"] == user].sort_values(["position", "reason_position"])
+        assert len(mine) == 10 * min(3, len(own))
+        listed = mine.drop_duplicates("position")
+        np.testing.assert_allclose(listed["score"], np.sort(scores)[::-1][:10], rtol=1e-7, atol=1e-12)
+        column = np.searchsorted(keys, mine["recording_msid"])
+        row = own["recording_msid"].reset_index(drop=True).reset_index().set_index("recording_msid")["index"].loc[mine["reason_msid"]]
+        np.testing.assert_allclose(mine["contribution"], shares[row, column], rtol=1e-7, atol=1e-12)
+        best = np.sort(shares[:, np.searchsorted(keys, listed["recording_msid"])], axis=0)[::-1][:3]
+        np.testing.assert_allclose(mine["contribution"], best.T.ravel(), rtol=1e-7, atol=1e-12)
+
+
+def test_skipped_items_make_room_for_the_next(spark):
+    draw = np.random.default_rng(2)
+    users, items = draw.standard_normal((20, 3)), draw.standard_normal((50, 3))
+    u = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "user_id long, features array<double>")
+    t = spark.createDataFrame([(f"t{i:02}", v.tolist()) for i, v in enumerate(items)], "recording_msid string, features array<double>")
+    # One user skips all items, one all but three, the others some; pairs may name unknown users and items.
+    barred = {(i, j) for i in range(20) for j in range(50) if i == 0 or (i == 1 and j > 2) or (i > 1 and (i * j) % 3 == 0)}
+    skip = spark.createDataFrame([(i, f"t{j:02}") for i, j in barred | {(99, 1), (3, 99)}], "user_id long, recording_msid string")
+    got = rows_of(exact_top_k(u, t, 5, skip=skip))
+    for i, scores in enumerate(users @ items.T):
+        order = [j for j in np.argsort(-scores) if (i, j) not in barred][:5]
+        assert [got.get((i, p)) for p in range(1, 6)] == [f"t{j:02}" for j in order] + [None] * (5 - len(order))
