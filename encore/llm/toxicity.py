@@ -67,9 +67,10 @@ def plain(words: list[str]) -> list[str]:
 
 def subsequences(words: list[str]) -> np.ndarray:
     """Codes of each word's gapped three-letter subsequences, by gap and place; 0 where there is none."""
-    letters = np.array([w[:WIDTH] for w in words], dtype=f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
+    width = min(WIDTH, max(map(len, words), default=0)) or 1
+    letters = np.array([w[:width] for w in words], dtype=f"U{width}").view(np.uint32).reshape(len(words), width)
     padded = np.pad(letters.astype(np.int64), ((0, 0), (0, 4)))
-    at = lambda gap: padded[:, gap:gap + WIDTH]
+    at = lambda gap: padded[:, gap:gap + width]
     codes = [np.where(at(c) > 0, (at(0) << 2 * BITS) | (at(b) << BITS) | at(c), 0) for b, c in GAPS]
     return np.stack(codes, axis=1)
 
@@ -77,7 +78,7 @@ def subsequences(words: list[str]) -> np.ndarray:
 def norms(codes: np.ndarray) -> np.ndarray:
     """The kernel of each word with itself, square-rooted: equal subsequences add up before squaring."""
     flat = codes.reshape(len(codes), -1)
-    gap = np.repeat(np.arange(len(GAPS)), WIDTH)
+    gap = np.repeat(np.arange(len(GAPS)), codes.shape[2])
     ordered = np.sort(flat * len(GAPS) + gap, axis=1)
     code, weight = ordered // len(GAPS), np.where(ordered < len(GAPS), 0.0, WEIGHTS[ordered % len(GAPS)])
     start = np.ones_like(code, bool)
@@ -150,8 +151,13 @@ class Similarity:
             pieces += cut
             owner += [i] * len(cut)
         best = np.zeros((len(new), self.size))
-        for k in range(0, len(pieces), 20_000):
-            np.maximum.at(best, owner[k:k + 20_000], self.vectors(pieces[k:k + 20_000]))
+        # Strings of like length go together, so that short ones take little room.
+        order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
+        for k in range(0, len(pieces), 4000):
+            group = order[k:k + 4000]
+            vectors = self.vectors([pieces[i] for i in group])
+            near = np.flatnonzero(vectors.any(1))
+            np.maximum.at(best, [owner[group[i]] for i in near], vectors[near])
         out = [b""] * len(new)
         for i in np.flatnonzero(best.any(1)):
             out[i] = best[i].astype(np.float32).tobytes()
