@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import TRACK, USER
+from encore.operators.interactions import join_users
 from encore.operators.retrieval import TIE, rank_candidates
 from encore.session import ship_with_tasks
 
@@ -112,7 +113,7 @@ def explain_lists(lists: DataFrame, counts: DataFrame, tracks: DataFrame, k: int
         lambda batches: weigh_listed(batches, gram, reg), "user_id long, position int, pull array<double>")
     share = sum((F.col("features")[i] * F.col("pull")[i] for i in range(rank)), F.lit(0.0)) * (F.col("count") * alpha + 1.0)
     played = counts.join(vectors, TRACK)
-    shares = lambda wanted: played.join(wanted, USER).withColumn("score", share)
+    shares = lambda wanted: join_users(played, wanted, [TRACK], parts=8).withColumn("score", share)
     # Spark keeps only the first k rows of a limited window in each task. What ties with the k-th is found afterwards.
     listed = Window.partitionBy(USER, "position")
     ahead = shares(pulls).withColumn("n", F.row_number().over(listed.orderBy(F.desc("score")))).where(F.col("n") <= k)
