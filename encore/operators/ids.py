@@ -84,7 +84,7 @@ def interaction_id(user: Column, track: Column, ts: Column, occurrence: Column)
     )
 
 
-def number_listens(log: DataFrame, chunk: int = OCCURRENCE_CHUNK) -> DataFrame:
+def number_listens(log: DataFrame, chunk: int = OCCURRENCE_CHUNK, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Number identical rows 1, 2, … and give every listen an ``interaction_id``.
 
     Identical rows are interchangeable, so the log is counted per distinct
@@ -92,11 +92,15 @@ def number_listens(log: DataFrame, chunk: int = OCCURRENCE_CHUNK) -> DataFrame:
     with more than ``chunk`` copies are regenerated in ranges spread over
     tasks. Output: ``user_id, recording_msid, timestamp, occurrence,
     interaction_id``, one row per input row.
+
+    Columns ``dealt_by`` follow from a row's content and stay in the output. Rows
+    that are already dealt to tasks by them are counted where they are.
     """
-    cols = [USER, TRACK, TIME]
+    cols = [USER, *dealt_by, TRACK, TIME]
     groups = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Columns of their own let both branches of the union share one shuffle of the log.
     small = groups.where(F.col("_n") <= chunk).select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("occurrence")
+        *[F.col(c).alias(c) for c in cols], F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("occurrence")
     )
     ranges = groups.where(F.col("_n") > chunk).select(
         *cols, "_n", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / chunk).cast("int"))).alias("_c")

@@ -36,7 +36,7 @@ SPLITS = ("train", "valid", "test")
 def number_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users' listens with an occurrence number and a unique interaction id."""
     t = Tables(spark, tables_dir)
-    return D.number_listens(I.active_listens(t.train_listens())).select(
+    return D.number_listens(I.dealt_listens(t.train_listens()), dealt_by=(I.PART,)).select(
         USER, TRACK, TIME, F.col("occurrence").cast("int").alias("occurrence"), "interaction_id"
     )
 
@@ -44,7 +44,7 @@ def number_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users' listens, each sent to 'train' (80%) or 'valid' by a seeded hash."""
     t = Tables(spark, tables_dir)
-    numbered = D.number_listens(I.active_listens(t.train_listens()))
+    numbered = D.number_listens(I.dealt_listens(t.train_listens()), dealt_by=(I.PART,))
     return S.split_listens(numbered).select(
         USER, TRACK, TIME, F.col("occurrence").cast("int").alias("occurrence"), "split"
     )
@@ -63,15 +63,17 @@ def sample_listens_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
         USER, TRACK, TIME, F.col("occurrence").cast("int").alias("occurrence"), "fraction")
 
 
-def split_counts(rows: DataFrame, fraction: float = S.TRAIN_FRACTION, seed: int = S.SEED) -> DataFrame:
+def split_counts(rows: DataFrame, fraction: float = S.TRAIN_FRACTION, seed: int = S.SEED,
+                 dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """``split, user_id, recording_msid, count`` from listen rows with a non-null key.
 
     Each listen is drawn on its own, so identical rows may land in different
-    splits; per pair, train plus valid counts equal its rows.
+    splits; per pair, train plus valid counts equal its rows. Columns
+    ``dealt_by`` of the rows follow from user and key.
     """
-    numbered = D.number_listens(rows.where(F.col(TRACK).isNotNull()))
+    numbered = D.number_listens(rows.where(F.col(TRACK).isNotNull()), dealt_by=dealt_by)
     split = S.split_listens(numbered, fraction, seed)
-    return split.groupBy("split", USER, TRACK).agg(F.count(F.lit(1)).alias("count"))
+    return split.groupBy("split", USER, *dealt_by, TRACK).agg(F.count(F.lit(1)).alias("count")).drop(*dealt_by)
 
 
 def _write_prepared(pairs: DataFrame, dictionary: DataFrame, out: str) -> DataFrame:
@@ -108,9 +110,9 @@ def prepare_split_tables(spark: SparkSession, train_log: DataFrame, test_log: Da
     ``track_dictionary``, ``pairs`` (all split counts), ``train_counts``,
     ``valid_truth`` and ``test_truth``; returns the split counts.
     """
-    train_rows = I.active_listens(train_log).where(F.col(TRACK).isNotNull())
+    train_rows = I.dealt_listens(train_log, by=(TRACK,)).where(F.col(TRACK).isNotNull())
     test_rows = test_log.where(F.col(USER).isNotNull() & F.col(TRACK).isNotNull())
-    tv = split_counts(train_rows, fraction, seed)
+    tv = split_counts(train_rows, fraction, seed, dealt_by=(I.PART,))
     te = I.play_counts(test_rows).select(F.lit("test").alias("split"), USER, TRACK, "count")
     pairs = tv.unionByName(te)
     keys = train_rows.select(TRACK).unionByName(test_rows.select(TRACK))

@@ -225,3 +225,19 @@ def test_warm_coverage_matches_brute_force(spark):
         assert abs(r["warm_share"] - len(warm) / len(truth)) < 1e-12
         assert bool(r["user_known"]) == (u in train_users)
     assert len(got) == len({u for u, _ in valid})
+
+
+def test_a_heavy_accounts_listens_are_dealt_to_several_parts(spark):
+    rows = [(1, f"t{i % 40}", i // 2) for i in range(2_000)] + [(2, "a", 7)] * 60 + [(3, "a", i) for i in range(10)]
+    rows += [(1, None, 5), (1, "t1", None), (None, "a", 1)]
+    log = spark.createDataFrame(rows, "user_id long, recording_msid string, s long").select(
+        "user_id", "recording_msid", F.timestamp_seconds("s").alias("timestamp"))
+    dealt = I.dealt_listens(log, rows_per_part=100)
+    sizes = {tuple(r)[:2]: r["count"] for r in dealt.groupBy("user_id", I.PART).count().collect()}
+    assert len(sizes) > 10 and max(sizes.values()) < 400
+    kept = log.where("user_id in (1, 2)")
+    for found in (dealt.drop(I.PART), I.active_listens(log, rows_per_part=100)):
+        assert found.exceptAll(kept).isEmpty() and kept.exceptAll(found).isEmpty()
+    numbered = D.number_listens(dealt, dealt_by=(I.PART,)).select("interaction_id")
+    plain = D.number_listens(kept).select("interaction_id")
+    assert numbered.exceptAll(plain).isEmpty() and plain.exceptAll(numbered).isEmpty()
