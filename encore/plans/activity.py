@@ -208,7 +208,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = t.train_listens(), t.test_listens()
     act = I.user_activity(train)
     active = act.where(F.col("num_interactions") >= I.MIN_INTERACTIONS)
-    active_rows = I.keep_users(train, active)
+    active_rows = I.dealt_listens(train, by=(TRACK,))
     test_users = test.where(F.col(USER).isNotNull()).select(USER).distinct()
 
     def one(stage: str, df: DataFrame, n) -> DataFrame:
@@ -219,7 +219,7 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         one("train_users", act, F.count(F.lit(1))),
         one("active_users", active, F.count(F.lit(1))),
         one("active_rows", active, F.sum("num_interactions")),
-        one("active_pairs", active_rows.where(F.col(TRACK).isNotNull()).select(USER, TRACK).distinct(),
+        one("active_pairs", active_rows.where(F.col(TRACK).isNotNull()).select(USER, I.PART, TRACK).distinct(),
             F.count(F.lit(1))),
         one("test_rows", test, F.count(F.lit(1))),
         one("test_users", test_users, F.count(F.lit(1))),
