@@ -16,6 +16,7 @@ from encore.operators import ids as D
 from encore.operators import interactions as I
 from encore.operators import popularity as P
 from encore.operators import retrieval as R
+from encore.operators.factorization import default_blocks
 from encore.sources.tables import LISTENS
 
 T0 = dt.datetime(2016, 5, 1, tzinfo=dt.timezone.utc)
@@ -241,3 +242,10 @@ def test_a_heavy_accounts_listens_are_dealt_to_several_parts(spark):
     numbered = D.number_listens(dealt, dealt_by=(I.PART,)).select("interaction_id")
     plain = D.number_listens(kept).select("interaction_id")
     assert numbered.exceptAll(plain).isEmpty() and plain.exceptAll(numbered).isEmpty()
+
+
+def test_als_blocks_follow_cores_and_pairs_not_shuffle_partitions(spark):
+    counts = spark.range(1_000)
+    cores = spark.sparkContext.defaultParallelism
+    assert default_blocks(counts) == cores
+    assert default_blocks(counts, pairs_per_block=10) == max(cores, 100)
