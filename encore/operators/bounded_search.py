@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore import TRACK, USER
 from encore.functions import norm
-from encore.operators.retrieval import TIE, blocked_top_k, rank_candidates
+from encore.operators.retrieval import TIE, blocked_top_k, exact_top_k, rank_candidates
 
 BANDS = 32
 #: A band is left out only if it stays below the k-th score by this share, far more than scores that count as tied differ.
@@ -53,8 +53,8 @@ def bounded_top_k(users: DataFrame, items: DataFrame, k: int, bands: int = BANDS
     users = users.select(user_col, "features", norm("features").alias("_length"))
     items, longest, sizes = length_bands(items.select(item_col, "features"), bands)
     moving = users.where("_length > 0")
-    first = blocked_top_k(moving.withColumn("band", F.lit(0)), items.where("band = 0"), k, "dot", ("band",), user_col, item_col).persist()
-    best = rank_candidates(first, k, user_col, item_col, repeats=False)
+    # Everyone meets this band, so only each user's best items leave a task, not a list for every chunk of the band.
+    best = exact_top_k(moving.select(user_col, "features"), items.where("band = 0"), k, "dot", user_col, item_col).persist()
     bar = best.groupBy(user_col).agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("_bar"))
     limits = F.array(*[F.struct(F.lit(b).alias("band"), F.lit(x).alias("longest"), F.lit(n).alias("n"))
                        for b, (x, n) in enumerate(zip(longest, sizes)) if b]).cast("array<struct<band:int,longest:double,n:long>>")
@@ -64,7 +64,7 @@ def bounded_top_k(users: DataFrame, items: DataFrame, k: int, bands: int = BANDS
     rest = blocked_top_k(
         open_.select(user_col, "features", F.explode("_open.band").alias("band")), items.where("band > 0"), k, "dot",
         ("band",), user_col, item_col)
-    lists = rank_candidates(first.unionByName(rest), k, user_col, item_col, repeats=False)
+    lists = rank_candidates(best.select(user_col, item_col, "score").unionByName(rest), k, user_col, item_col, repeats=False)
 
     smallest = items.select(item_col).orderBy(item_col).limit(k).agg(F.sort_array(F.collect_list(item_col)).alias("_keys"))
     still = users.where("_length = 0").crossJoin(F.broadcast(smallest)).select(  # one row of k keys

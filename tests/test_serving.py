@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import duck
-from encore.operators import ids, splits
+from encore.operators import bounded_search, ids, splits
 from encore.operators.bounded_search import bounded_top_k
 from encore.operators.folding import fold_in
 from encore.operators.retrieval import exact_top_k
@@ -221,3 +221,15 @@ def test_skipped_items_make_room_for_the_next(spark):
     for i, scores in enumerate(users @ items.T):
         order = [j for j in np.argsort(-scores) if (i, j) not in barred][:5]
         assert [got.get((i, p)) for p in range(1, 6)] == [f"t{j:02}" for j in order] + [None] * (5 - len(order))
+
+
+def test_the_longest_band_leaves_no_list_for_every_chunk(spark, monkeypatch):
+    """Every user meets that band, so lists for each of its chunks would grow with users times tracks."""
+    users = spark.createDataFrame([(u, [1.0, u / 10]) for u in range(20)], "user_id long, features array<double>")
+    tracks = spark.createDataFrame([(f"t{i:03}", [i / 7, 1.0]) for i in range(200)], "recording_msid string, features array<double>")
+    in_chunks, plain = [], bounded_search.blocked_top_k
+    monkeypatch.setattr(bounded_search, "blocked_top_k", lambda u, items, *a, **b: in_chunks.append(items) or plain(u, items, *a, **b))
+    found = bounded_top_k(users, tracks, 5, bands=4).lists.select("user_id", "position", "recording_msid")
+    exact = exact_top_k(users, tracks, 5).select("user_id", "position", "recording_msid")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
+    assert in_chunks and all(items.where("band = 0").isEmpty() for items in in_chunks)
