@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import types
+
 import numpy as np
 import pyarrow as pa
 
-from encore.operators import best_lists
+from encore.operators import best_lists, retrieval
 from encore.operators.retrieval import _search_grid
 
 
@@ -43,3 +45,37 @@ def test_rows_moved_grow_no_faster_than_the_tables():
         assert n_users / user_parts <= 40_000
         moved.append((user_parts * n_items + item_parts * n_users * 100) / (n_users + n_items))
     assert max(moved) < 50
+
+
+def test_blocks_in_any_order_give_the_same_lists(monkeypatch):
+    monkeypatch.setattr(best_lists.TaskContext, "get", lambda: types.SimpleNamespace(partitionId=lambda: numbers.pop()))
+    draw = np.random.default_rng(6)
+    users, items = draw.standard_normal((70, 6)), draw.standard_normal((4000, 6))
+    items[3100:3300] = items[1900:2100] = items[100:300]  # ties across blocks
+    numbers = [3, 2, 1, 0]
+    features = lambda x: pa.array(x.tolist(), pa.list_(pa.float64()))
+    [people] = best_lists.pack_users([pa.record_batch({"user": pa.array(range(70)), "features": features(users)})])
+    blocks = []
+    for at in range(0, 4000, 1000):
+        keys = pa.array([f"t{i:05}" for i in range(at, at + 1000)])
+        [block] = best_lists.pack_items([pa.record_batch({"item": keys, "features": features(items[at:at + 1000])})], False)
+        for name in people.schema.names:
+            block = block.append_column(name, people[name])
+        blocks.append(block)
+    for order in ((0, 1, 2, 3), (2, 3, 0, 1)):
+        got = {}
+        for row in pa.Table.from_batches(best_lists.best_of_blocks((blocks[i] for i in order), 20, False, 1e-9)).to_pylist():
+            got.setdefault(row["user"], []).append(row["item"])
+        for u, x in enumerate(users):
+            scores = np.round(items @ x, 10)
+            assert got[u] == [f"t{i:05}" for i in sorted(range(4000), key=lambda i: (-scores[i], i))[:20]]
+
+
+def test_exact_search_writes_no_copies_of_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "PAIRS_PER_TASK", 1000)
+    users = spark.range(300).selectExpr("id as user_id", "array(cast(id % 7 as float), 1f) as features")
+    tracks = spark.range(400).selectExpr("concat('t', id) as recording_msid", "array(1f, cast(id % 11 as float)) as features")
+    found = retrieval.exact_top_k(users, tracks, 5)
+    assert found.groupBy("user_id").count().where("count = 5").count() == 300
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Cross" in plan and "explode" not in plan
