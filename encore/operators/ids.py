@@ -33,7 +33,8 @@ def dense_ids(keys: DataFrame, key: str, id_col: str, buckets: int = ID_BUCKETS,
     w = Window.partitionBy("_b").orderBy("_h", key)
     numbered = k.withColumn("_r", F.row_number().over(w))
     base = start if isinstance(start, Column) else F.lit(start)
-    return numbered.join(F.broadcast(offsets), "_b").select(
+    # Every bucket has an offset. An inner join would filter the keys once more, and so shuffle them apart from those counted.
+    return numbered.join(F.broadcast(offsets), "_b", "left").select(
         key, (base + F.col("_off") + F.col("_r") - 1).cast("long").alias(id_col)
     )
 

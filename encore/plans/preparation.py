@@ -106,17 +106,18 @@ def prepare_split_tables(spark: SparkSession, train_log: DataFrame, test_log: Da
     """Full preparation of two raw logs into tables under ``out``.
 
     Active users' training rows are split per listen; test rows are kept
-    whole. The dictionary numbers the keys of both. Writes
-    ``track_dictionary``, ``pairs`` (all split counts), ``train_counts``,
-    ``valid_truth`` and ``test_truth``; returns the split counts.
+    whole. The dictionary numbers the keys of both. Writes ``counts`` (all
+    split counts), ``track_dictionary``, ``pairs`` (the counts with track
+    ids), ``train_counts``, ``valid_truth`` and ``test_truth``; returns ``pairs``.
     """
     train_rows = I.dealt_listens(train_log, by=(TRACK,)).where(F.col(TRACK).isNotNull())
     test_rows = test_log.where(F.col(USER).isNotNull() & F.col(TRACK).isNotNull())
     tv = split_counts(train_rows, fraction, seed, dealt_by=(I.PART,))
     te = I.play_counts(test_rows).select(F.lit("test").alias("split"), USER, TRACK, "count")
-    pairs = tv.unionByName(te)
-    keys = train_rows.select(TRACK).unionByName(test_rows.select(TRACK))
-    prepared = _write_prepared(pairs, D.track_dictionary(keys), out)
+    # The counts hold every key, and are far smaller than the log that would be read and shuffled again for the dictionary.
+    sinks.write_parquet(tv.unionByName(te), f"{out}/counts")
+    pairs = train_log.sparkSession.read.parquet(f"{out}/counts")
+    prepared = _write_prepared(pairs, D.track_dictionary(pairs.select(TRACK)), out)
     _write_model_inputs(prepared, out)
     return prepared
 

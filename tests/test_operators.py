@@ -17,6 +17,7 @@ from encore.operators import interactions as I
 from encore.operators import popularity as P
 from encore.operators import retrieval as R
 from encore.operators.factorization import default_blocks
+from encore.plans.preparation import prepare_split_tables
 from encore.sources.tables import LISTENS
 
 T0 = dt.datetime(2016, 5, 1, tzinfo=dt.timezone.utc)
@@ -249,3 +250,21 @@ def test_als_blocks_follow_cores_and_pairs_not_shuffle_partitions(spark):
     cores = spark.sparkContext.defaultParallelism
     assert default_blocks(counts) == cores
     assert default_blocks(counts, pairs_per_block=10) == max(cores, 100)
+
+
+def test_keys_are_shuffled_once_to_be_counted_and_numbered(spark):
+    keys = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "recording_msid string")
+    numbered = D.track_dictionary(keys)
+    assert sorted(r["track_id"] for r in numbered.collect()) == [0, 1]
+    final_plan = numbered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan
+
+
+def test_the_dictionary_is_made_from_the_saved_counts(spark, tmp_path):
+    train = _listens(spark, [(1, f"t{i % 9}", T0 + dt.timedelta(minutes=i)) for i in range(60)] + [(1, None, T0), (2, "rare", T0)])
+    test = _listens(spark, [(3, "new", T0), (None, "nobody", T0), (3, None, T0)])
+    prepared = prepare_split_tables(spark, train, test, str(tmp_path))
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert counts.exceptAll(prepared.select(counts.columns)).isEmpty() and counts.count() == prepared.count()
+    keys = {r["recording_msid"] for r in spark.read.parquet(f"{tmp_path}/track_dictionary").collect()}
+    assert keys == {f"t{i}" for i in range(9)} | {"new"}
