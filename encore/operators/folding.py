explain_recommendations: shuffle plays with vectors once, and repeat only heavy accounts

Symptom: explain_recommendations shuffled 697 MB for 0.13 GB of input, mostly while looking for the reasons of each listed track.
Evidence: By stage, each list was sent to 8 tasks in two passes (149 MB), plays were joined with track vectors four times, and partial sums of one listener came from every task.
Fix: Plays are saved with their vectors and a listener's plays side by side. Only accounts with more than a thousandth of all plays are dealt to several tasks, both passes over the shares read the same shuffled plays, and the first takes maxima instead of sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1794 -> 1618 s, shuffle 8.33 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.69 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 13802 -> 12429 s, shuffle 68.28 -> 40.21 GB, spill 14.78 -> 15.15 GB, read 13.73 -> 15.90 GB, longest task 388 -> 397 s, peak JVM execution memory of a task 1250 -> 1208 MB; with hot keys, at 1 GB of input CPU 1883 -> 1628 s, shuffle 8.36 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.72 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 461 -> 235 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import TRACK, USER
-from encore.operators.interactions import join_users
+from encore.operators.interactions import heavy_users, join_users
 from encore.operators.retrieval import TIE, rank_candidates
 from encore.session import ship_with_tasks
 
@@ -63,6 +63,8 @@ def fold_in(counts: DataFrame, tracks: DataFrame, reg: float = 0.1, alpha: float
     (Σ_all y yᵀ + Σ_played α·c·y yᵀ + reg·n·I) x = Σ_played (1 + α·c) y for n played tracks. ``reg`` must be
     positive, so that each system has one solution. Returns ``user_id, n_tracks, plays, features``.
 
+    ``counts`` may hold the tracks' ``features`` already (:func:`with_vectors`), which saves a join.
+
     ``owner`` and ``item`` name the columns of the side that gets vectors and of the side that has them. Swapped, they
     give tracks a vector from their listeners, whose number is then in ``n_tracks``.
     """
@@ -74,9 +76,14 @@ def fold_in(counts: DataFrame, tracks: DataFrame, reg: float = 0.1, alpha: float
     return sums.mapInArrow(lambda batches: solve_users(batches, gram, reg), schema)
 
 
+def with_vectors(counts: DataFrame, tracks: DataFrame, item: str = TRACK) -> DataFrame:
+    """Plays of tracks that have a vector, with it as ``features``. Plays that carry vectors already stay as they are."""
+    return counts if "features" in counts.columns else counts.join(tracks.select(item, "features"), item)
+
+
 def systems(counts: DataFrame, tracks: DataFrame, rank: int, alpha: float, owner: str = USER, item: str = TRACK) -> DataFrame:
     """What each user's system adds to the part that all share: a matrix's upper half and the right side, as ``sums``."""
-    known = counts.join(tracks.select(item, F.col("features").cast("array<double>").alias("v")), item)
+    known = with_vectors(counts, tracks, item).withColumn("v", F.col("features").cast("array<double>"))
     weight = F.col("count") * F.lit(float(alpha))
     halves = [F.sum(weight * F.col("v")[i] * F.col("v")[j]) for i, j in _upper(rank)]
     right = [F.sum((weight + 1.0) * F.col("v")[i]) for i in range(rank)]
@@ -112,14 +119,19 @@ def explain_lists(lists: DataFrame, counts: DataFrame, tracks: DataFrame, k: int
     pulls = asked.join(systems(counts, vectors, rank, alpha).drop("plays"), USER).mapInArrow(
         lambda batches: weigh_listed(batches, gram, reg), "user_id long, position int, pull array<double>")
     share = sum((F.col("features")[i] * F.col("pull")[i] for i in range(rank)), F.lit(0.0)) * (F.col("count") * alpha + 1.0)
-    played = counts.join(vectors, TRACK)
-    shares = lambda wanted: join_users(played, wanted, [TRACK], parts=8).withColumn("score", share)
-    # Spark keeps only the first k rows of a limited window in each task. What ties with the k-th is found afterwards.
-    listed = Window.partitionBy(USER, "position")
-    ahead = shares(pulls).withColumn("n", F.row_number().over(listed.orderBy(F.desc("score")))).where(F.col("n") <= k)
-    edges = ahead.groupBy(USER, "position").agg(F.min("score").alias("edge"))
-    near = F.col("score") >= F.col("edge") - F.abs("edge") * (10 * TIE)
-    close = shares(pulls.join(edges, [USER, "position"])).where(near)
+    played = with_vectors(counts, vectors)
+    heavy = heavy_users(played)
+    # Spark would infer these conditions for the second join only, and then shuffle the plays once more for it.
+    played = played.where(F.col("count").isNotNull() & F.col("features").isNotNull())
+    shares = lambda wanted: join_users(played, wanted, [TRACK], heavy).withColumn("score", share)
+    # The k-th best score is at least the k-th of the best scores of some groups of tracks. These need no sorting of all
+    # shares, and little more than k of a list's shares reach them.
+    group = F.pmod(F.xxhash64(TRACK), F.lit(3 * k))
+    best = F.array(*[F.max(F.when(group == g, F.col("score"))) for g in range(3 * k)])
+    edge = F.sort_array(best, asc=False)[k - 1]
+    least = F.coalesce(edge - F.abs(edge) * (10 * TIE), F.lit(float("-inf"))).alias("least")
+    edges = shares(pulls).groupBy(USER, "position").agg(least)
+    close = shares(pulls.join(edges, [USER, "position"])).where(F.col("score") >= F.col("least"))
     place = F.struct(USER, "position").alias("place")
     ranked = rank_candidates(close.select(place, TRACK, "score"), k, "place", TRACK, repeats=False)
     return ranked.select("place.*", F.col("position").alias("reason_position"), F.col(TRACK).alias("reason_msid"),

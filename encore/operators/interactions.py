@@ -8,6 +8,8 @@ whose size is checked before it is broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,27 @@ def keep_users(log: DataFrame, users: DataFrame) -> DataFrame:
 USER_PARTS = 32
 
 
-def join_users(rows: DataFrame, users: DataFrame, spread_by: list[str], parts: int = USER_PARTS) -> DataFrame:
+def heavy_users(rows: DataFrame, shares: int = 1000) -> DataFrame:
+    """Users with more than one of ``shares`` equal shares of all rows, and how many such shares they fill: ``user_id, parts``.
+
+    There are fewer than ``shares`` of them, however many rows there are. The rows are counted first.
+    """
+    share = max(1, math.ceil(rows.count() / shares))
+    return rows.groupBy(USER).agg(F.ceil(F.count(F.lit(1)) / share).cast("int").alias("parts")).where(F.col("parts") > 1)
+
+
+def join_users(rows: DataFrame, users: DataFrame, spread_by: list[str], parts: int | DataFrame = USER_PARTS) -> DataFrame:
     """Rows of the users in ``users`` with that table's other columns.
 
     A heavy user's rows are dealt to several tasks by a hash of ``spread_by``; the far smaller ``users`` is repeated for
-    each of them.
+    each of them. ``parts`` is the number of tasks for every user, or the result of :func:`heavy_users`: then all others
+    have one task and are not repeated.
     """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int"))
-    repeated = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    number = F.lit(parts) if isinstance(parts, int) else F.coalesce("parts", F.lit(1))
+    if not isinstance(parts, int):
+        rows, users = (x.join(F.broadcast(parts), USER, "left") for x in (rows, users))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), number).cast("int")).drop("parts")
+    repeated = users.withColumn("_part", F.explode(F.sequence(F.lit(0), number - 1))).drop("parts")
     return dealt.join(repeated, [USER, "_part"]).drop("_part")
 
 

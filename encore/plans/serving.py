@@ -9,7 +9,7 @@ from encore import TRACK, USER
 from encore.functions import is_zero_vector
 from encore.operators import interactions as I
 from encore.operators.bounded_search import bounded_top_k
-from encore.operators.folding import explain_lists, fold_in
+from encore.operators.folding import explain_lists, fold_in, with_vectors
 from encore.operators.retrieval import exact_top_k
 from encore.plans.popularity import shared_list_for_users, top_popular
 from encore.session import job_dir, run_key
@@ -77,12 +77,16 @@ def refresh_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listener's 10 best tracks that they haven't played, and for each the 3 played ones that speak most for it."""
+    """Each listener's 10 best tracks that they haven't played, and for each the 3 played ones that speak most for it.
+
+    Plays are saved with their tracks' vectors and a listener's plays side by side, so that sums over a listener are
+    nearly complete before they are shuffled.
+    """
     t = Tables(spark, tables_dir)
     out = job_dir(spark, "explain_recommendations", run_key(tables_dir))
     tracks = t.track_factors()
-    played = I.play_counts(t.train_listens()).join(tracks.select(TRACK), TRACK, "left_semi")
-    played = sinks.replace_table(played, f"{out}/played")
+    played = with_vectors(I.play_counts(t.train_listens()), tracks)
+    played = sinks.replace_table(played.hint("rebalance", USER), f"{out}/played")
     vectors = sinks.replace_table(fold_in(played, tracks), f"{out}/vectors")
     lists = exact_top_k(vectors, tracks, 10, skip=played.select(USER, TRACK))
     lists = sinks.replace_table(lists, f"{out}/lists")

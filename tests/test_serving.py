@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import duck
-from encore.operators import bounded_search, ids, splits
+from encore.operators import bounded_search, ids, interactions, splits
 from encore.operators.bounded_search import bounded_top_k
-from encore.operators.folding import fold_in
+from encore.operators.folding import explain_lists, fold_in, with_vectors
 from encore.operators.retrieval import exact_top_k
 from encore.plans import popularity, preparation, retrieval, serving
 from encore.sources import sinks
@@ -233,3 +233,58 @@ def test_the_longest_band_leaves_no_list_for_every_chunk(spark, monkeypatch):
     exact = exact_top_k(users, tracks, 5).select("user_id", "position", "recording_msid")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
     assert in_chunks and all(items.where("band = 0").isEmpty() for items in in_chunks)
+
+
+def test_only_heavy_accounts_are_repeated(spark):
+    rows = spark.range(1000).selectExpr("if(id < 600, 0, id) as user_id", "concat('t', id) as recording_msid")
+    heavy = interactions.heavy_users(rows, shares=10)
+    assert [tuple(r) for r in heavy.collect()] == [(0, 6)]
+    users = rows.select("user_id").distinct().withColumn("x", F.col("user_id") + 1)
+    joined = interactions.join_users(rows, users, ["recording_msid"], heavy)
+    assert joined.where("x = user_id + 1").count() == 1000 == joined.distinct().count()
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(0, (coalesce(parts" in plan
+
+
+@pytest.mark.parametrize("saved", [False, True])
+def test_reasons_match_plain_computation_with_ties_and_heavy_accounts(spark, saved):
+    draw = np.random.default_rng(8)
+    vectors = draw.standard_normal((400, 3)).astype(np.float32).astype(float)
+    vectors[200:] = vectors[:200]  # each track has a twin, whose share ties if plays are equal
+    tracks = {f"t{i:03}": v for i, v in enumerate(vectors)}
+    counts = {1: dict.fromkeys(tracks, 2), 2: {"t007": 1}, 3: {"t001": 5, "t201": 5}} | {
+        u: {f"t{i:03}": 1 + i % 3 for i in draw.choice(400, 20, replace=False).tolist()} for u in range(4, 30)}
+    listed = {(u, p): f"t{(u * p) % 400:03}" for u in counts for p in (1, 2)}
+    t = spark.createDataFrame([(k, v.tolist()) for k, v in tracks.items()], "recording_msid string, features array<float>")
+    plays = spark.createDataFrame([(u, k, c) for u, own in counts.items() for k, c in own.items()] + [(3, "unknown", 9)],
+                                  "user_id long, recording_msid string, count long")
+    lists = spark.createDataFrame([(*at, k) for at, k in listed.items()], "user_id long, position int, recording_msid string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in explain_lists(lists, with_vectors(plays, t) if saved else plays, t).collect()}
+    want = {}
+    for (user, position), z in listed.items():
+        keys, c = [*counts[user]], np.array([*counts[user].values()], float)
+        y = np.stack([tracks[k] for k in keys])
+        left = vectors.T @ vectors + (0.5 * c[:, None] * y).T @ y + 0.1 * len(c) * np.eye(3)
+        share = (1 + 0.5 * c) * (y @ np.linalg.solve(left, tracks[z]))
+        order = sorted(range(len(c)), key=lambda i: (-round(share[i], 12), keys[i]))[:3]
+        want |= {(user, position, n + 1): (keys[i], share[i]) for n, i in enumerate(order)}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
+    np.testing.assert_allclose([got[k][1] for k in want], [v[1] for v in want.values()], rtol=1e-9, atol=1e-13)
+
+
+def test_plays_meet_their_lists_after_one_shuffle(spark):
+    """Two passes over all shares read the same shuffled plays."""
+    t = spark.range(50).selectExpr("concat('t', id) as recording_msid", "array(1f, cast(id as float)) as features")
+    plays = with_vectors(spark.range(50).selectExpr("id % 5 as user_id", "concat('t', id) as recording_msid", "id + 1 as count"), t)
+    lists = spark.range(5).selectExpr("id as user_id", "1 as position", "'t1' as recording_msid")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = explain_lists(lists, plays, t)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "_part" in line]
+    assert len([line for line in shuffled if "ReusedExchange" not in line]) == 3  # the plays, and the lists of either pass
