op2_similar_vectors: rule out distant pairs with one matrix product

Symptom: op2_similar_vectors took 2070 CPU seconds a GB, 1642 of them in Python, for 51,282 vectors.
Evidence: A profile of the comparison of two chunks showed several passes over the matrix of all distances, and a new matrix of 134 MB for every 512 rows that had a link.
Fix: Rows are sorted by the component that the range join goes by and meet only rows in reach. One product in single precision then shows which have near ones; only these are compared in full, and links are stored without the large matrix.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 339 -> 310 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 11566 -> 6618 s, shuffle 64.13 -> 64.13 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 221 -> 224 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 336 -> 245 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -45,6 +45,11 @@ def _borders(size: int) -> np.ndarray:
     return np.unique(np.linspace(0, size, min(BLOCKS, size) + 1).astype(int))
 
 
+def _shares(size: int, cosine: float) -> np.ndarray:
+    """Each block's share of the squared distance between linked vectors."""
+    return (2 - 2 * cosine) * SLACK * np.diff(_borders(size)) / size
+
+
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The cosine of each row of a with the same row of b, as exactly as a double can hold it."""
     a, b = (np.asarray(x, np.longdouble) / np.abs(x).max(1, keepdims=True) for x in (a, b))
@@ -56,29 +61,22 @@ def _linked(a: np.ndarray, b: np.ndarray, given_a: np.ndarray, given_b: np.ndarr
 
     Rotated vectors tell except for pairs at the very limit, which are decided on the vectors as given.
     """
-    borders, budget = _borders(a.shape[1]), (2 - 2 * cosine) * SLACK
-    allowed = budget * np.diff(borders) / a.shape[1]
+    borders, allowed = _borders(a.shape[1]), _shares(a.shape[1], cosine)
 
-    def apart(x: np.ndarray, y: np.ndarray, s: int) -> np.ndarray:
-        x, y = x[:, borders[s]:borders[s + 1]], y[:, borders[s]:borders[s + 1]]
+    def apart(s: int) -> np.ndarray:
+        x, y = a[:, borders[s]:borders[s + 1]], b[:, borders[s]:borders[s + 1]]
         return (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T)
 
-    out = np.zeros((len(a), len(b)), bool)
-    near = apart(a.astype(np.float32), b.astype(np.float32), block) <= allowed[block] + 1e-5
-    rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    if len(rows):
-        x, y = a[rows], b[columns]
-        alike = x @ y.T
-        linked = alike >= cosine
-        i, j = np.nonzero(np.abs(alike - cosine) < 1e-12)
-        for k in range(0, len(i), 100_000):
-            r, c = i[k:k + 100_000], j[k:k + 100_000]
-            linked[r, c] = cosines(given_a[rows[r]], given_b[columns[c]]) >= cosine
-        found = (apart(x, y, block) <= allowed[block]) & linked
-        for earlier in range(block):
-            found &= apart(x, y, earlier) > allowed[earlier]
-        out[np.ix_(rows, columns)] = found
-    return out
+    alike = a @ b.T
+    linked = alike >= cosine
+    i, j = np.nonzero(np.abs(alike - cosine) < 1e-12)
+    for k in range(0, len(i), 100_000):
+        r, c = i[k:k + 100_000], j[k:k + 100_000]
+        linked[r, c] = cosines(given_a[r], given_b[c]) >= cosine
+    linked &= apart(block) <= allowed[block]
+    for earlier in range(block):
+        linked &= apart(earlier) > allowed[earlier]
+    return linked
 
 
 def _groups(near: np.ndarray) -> Iterator[np.ndarray]:
@@ -97,27 +95,57 @@ def _groups(near: np.ndarray) -> Iterator[np.ndarray]:
         yield np.flatnonzero(group)
 
 
+def _by_range(rows: pd.DataFrame, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors as given and rotated vectors, by ascending first component of the block."""
+    given = stacked(rows["vector"])
+    turned = _turned(given)
+    order = np.argsort(turned[:, _borders(given.shape[1])[block]], kind="stable")
+    return rows["vec_id"].to_numpy()[order], given[order], turned[order]
+
+
 def link_chunks(left: pd.DataFrame, right: pd.DataFrame | None, block: int, cosine: float, step: int = 512) -> pd.DataFrame:
-    """Links within one chunk, or between two: for each linked vector, how many and a member of its group."""
-    ids = left["vec_id"].to_numpy() if right is None else np.concatenate([left["vec_id"], right["vec_id"]])
-    given_a = stacked(left["vector"])
-    given_b = given_a if right is None else stacked(right["vector"])
-    a = _turned(given_a)
-    b = a if right is None else _turned(given_b)
-    n, shift = len(ids), 0 if right is None else len(a)
+    """Links within one chunk, or between two: for each linked vector, how many and a member of its group.
+
+    Some rows at a time (``step``, a multiple of 8) meet those whose first component is in reach. In single precision, one
+    matrix product shows which rows have others near in the block; only these are looked at closely.
+    """
+    ids, given_a, a = _by_range(left, block)
+    ids_b, given_b, b = (ids, given_a, a) if right is None else _by_range(right, block)
+    shift = 0 if right is None else len(a)
+    ids = ids if right is None else np.concatenate([ids, ids_b])
+    n, borders, allowed = len(ids), _borders(a.shape[1]), _shares(a.shape[1], cosine)[block]
+    x, y = (v[:, borders[block]:borders[block + 1]] for v in (a, b))
+    # |x - y|² is within the share if x·y - |y|²/2 is at least (|x|² - share) / 2.
+    least = (((x * x).sum(1) - allowed - 1e-5) / 2).astype(np.float32)
+    rough_x = np.column_stack([x, np.ones(len(x))]).astype(np.float32)
+    rough_y = np.column_stack([y, (y * y).sum(1) / -2]).astype(np.float32)
+    reach = np.sqrt(allowed) + 1e-6
     near = np.zeros((n, (n + 7) // 8), np.uint8)
     for i in range(0, len(a), step):
-        found = _linked(a[i:i + step], b, given_a[i:i + step], given_b, block, cosine)
+        rows = slice(i, min(i + step, len(a)))
+        low, high = np.searchsorted(y[:, 0], [x[i, 0] - reach, x[rows.stop - 1, 0] + reach])
+        if right is None:
+            low = i  # rows before these have met them already
+        if low >= high:
+            continue
+        scores = rough_x[rows] @ rough_y[low:high].T
+        if right is None:
+            np.fill_diagonal(scores, -np.inf)
+        some = np.flatnonzero(scores.max(axis=1) >= least[rows])
+        if not len(some):
+            continue
+        others = low + np.flatnonzero((scores[some] >= least[i + some, None]).any(axis=0))
+        found = _linked(a[i + some], b[others], given_a[i + some], given_b[others], block, cosine)
         if right is None:
-            found[np.arange(len(found)), i + np.arange(len(found))] = False
+            found &= (i + some)[:, None] != others
         if found.any():
-            wide = np.zeros((len(found), n), bool)
-            wide[:, shift:] = found
-            near[i:i + len(found)] |= np.packbits(wide, axis=1)
-            if right is not None:
-                other = np.zeros((n - shift, n), bool)
-                other[:, i:i + len(found)] = found.T
-                near[shift:] |= np.packbits(other, axis=1)
+            wide = np.zeros((rows.stop - i, n), bool)
+            wide[np.ix_(some, shift + others)] = found
+            near[rows] |= np.packbits(wide, axis=1)
+            back = np.zeros((len(others), rows.stop - i), bool)
+            back[:, some] = found.T
+            back = np.packbits(back, axis=1)
+            near[shift + others, i // 8:i // 8 + back.shape[1]] |= back
     links = np.bitwise_count(near).sum(1, dtype=np.int64)
     head = ids.copy()
     for group in _groups(near):
@@ -141,8 +169,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id"
         for batch in batches:
             for size, rows in batch.groupby("size"):
                 turned, borders = _turned(stacked(rows["vector"])), _borders(size)
-                radius = np.sqrt((2 - 2 * cosine) * SLACK * np.diff(borders) / size)
-                at = np.floor(turned[:, borders[:-1]] / radius).astype(np.int32)
+                at = np.floor(turned[:, borders[:-1]] / np.sqrt(_shares(size, cosine))).astype(np.int32)
                 yield rows.assign(cells=[*at])
 
     celled = saved(valid.mapInPandas(cells, StructType([*valid.schema, StructField("cells", ArrayType(IntegerType()))])), "cells")

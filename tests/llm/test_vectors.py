@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from encore.llm import metric_tree, vector_links
 
@@ -69,3 +70,22 @@ def test_vectors_at_the_limit_are_linked(spark):
     rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
     got = vector_links.vector_link_report(spark.createDataFrame(rows, KIND)).collect()
     assert {r["vec_id"]: r["n_links"] for r in got} == {i: int(i // 2 % 4 != 3) for i in range(40)}
+
+
+def test_few_pairs_of_a_chunk_are_looked_at_closely(monkeypatch):
+    """Made-up vectors without any order, and a few near copies: links are whole, though most pairs are ruled out roughly."""
+    rng = np.random.default_rng(9)
+    points = rng.standard_normal((2000, 64))
+    points[1900:] = points[:100] + 0.2 * rng.standard_normal((100, 64))
+    points[1990:] = points[0]
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    rows = pd.DataFrame({"vec_id": rng.permutation(2000), "vector": [*points]})
+    closely, plain = [], vector_links._linked
+    monkeypatch.setattr(vector_links, "_linked", lambda a, b, *rest: closely.append(len(a) * len(b)) or plain(a, b, *rest))
+    for left, right, want in ((rows, None, near.sum(1)), (rows[:700], rows[700:], np.concatenate([near[:700, 700:].sum(1), near[700:, :700].sum(1)]))):
+        closely.clear()
+        found = pd.concat([vector_links.link_chunks(left, right, block, 0.9, step=104) for block in range(vector_links.BLOCKS)])
+        assert found.groupby("vec_id")["links"].sum().to_dict() == {i: n for i, n in zip(rows["vec_id"], want) if n}
+        assert sum(closely) < 0.02 * len(points) ** 2
