op10_nearest_vectors: send queries through a tree together

Symptom: op10_nearest_vectors took 2059 CPU seconds a GB, 1691 of them in Python, for 1,026 queries on 51,282 vectors.
Evidence: One stage with the tree search had 34 of the seconds. Each query walked each tree alone, one small product and several Python steps for every page.
Fix: Queries of a block go through a tree together. Each opens its most promising leaf first, which sets its bar; then a page is scored by one matrix product for all queries that it may still help. Bounds, pages and ties are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 281 -> 169 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8404 -> 615 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.08 GB, longest task 348 -> 12 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 231 -> 185 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,14 +3,13 @@
 Vectors of a bounded block form a tree of pages. Each page has a centre, a covering radius and its
 distance to the centre above it. For a query q, nothing in a page can score more than q·centre plus
 |q| times the radius; with the distance to the centre above, that bound is known before q·centre is
-computed. The search opens the page with the best bound first and ends when no bound beats the k-th
-score. Blocks are searched side by side and their best scores merged.
+computed. Many queries go through a tree together: each first opens the leaf with the best bound on its
+way down, and then all pages whose bound beats its k-th score so far. A page is scored for all queries
+that open it by one matrix product. Blocks are searched side by side and their best scores merged.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -72,37 +71,60 @@ class Tree:
         parent = pages["parent"].to_numpy()
         self.children = [np.flatnonzero(parent == i) for i in range(len(pages))]
 
-    def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The k best (score, id), equal scores by smaller id, without the query's own id."""
-        size = float(np.linalg.norm(query)) * (1 + 1e-9)
-        best: list[tuple[int, int]] = []  # a heap of (score, -id): the worst first
-        score = float(self.centre[0] @ query)
-        heap = [(-(score + size * self.radius[0]), 0, score)]
-        while heap:
-            bound, node, score = heapq.heappop(heap)
-            least = best[0][0] - 1e-6 * (1 + abs(best[0][0])) if len(best) == k else -np.inf
-            if -bound < least:
-                break
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of each query's k best, equal scores by smaller id, without the query's own id.
+
+        With fewer than k, the last scores are -inf.
+        """
+        best, best_ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+        size = np.maximum(np.linalg.norm(queries, axis=1) * (1 + 1e-9), 1e-300)
+        everything = (0, np.arange(len(queries)), queries @ self.centre[0])
+
+        def least(rows: np.ndarray) -> np.ndarray:
+            return best[rows, -1] - 1e-6 * (1 + np.abs(best[rows, -1]))
+
+        def score_leaf(node: int, rows: np.ndarray, need: float) -> None:
+            at = np.flatnonzero(self.spans[node] >= need)
+            if not len(at):
+                return
+            ids, scores = self.ids[node][at], np.rint(queries[rows] @ self.members[node][at].T)
+            some = np.flatnonzero(scores.max(axis=1) >= best[rows, -1])
+            rows, scores = rows[some], scores[some]
+            scores[own[rows, None] == ids] = -np.inf
+            scores = np.hstack([best[rows], scores])
+            ids = np.hstack([best_ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
+            order = np.lexsort((ids, -scores))[:, :k]
+            best[rows], best_ids[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+
+        first, todo = np.empty(len(queries), np.int64), [everything]
+        while todo:
+            node, rows, score = todo.pop()
+            inner = self.children[node]
+            if not len(inner):
+                first[rows] = node
+                score_leaf(node, rows, -np.inf)
+                continue
+            scores = queries[rows] @ self.centre[inner].T
+            choice = (scores + size[rows, None] * self.radius[inner]).argmax(axis=1)
+            todo += [(inner[c], rows[choice == c], scores[choice == c, c]) for c in np.unique(choice)]
+
+        todo = [everything]
+        while todo:
+            node, rows, score = todo.pop()
+            open_ = (score + size[rows] * self.radius[node] >= least(rows)) & (first[rows] != node)
+            rows, score = rows[open_], score[open_]
+            if not len(rows):
+                continue
+            # What is nearer to the centre than this can't help any of the queries.
+            need = ((least(rows) - score) / size[rows]).min()
             if len(self.ids[node]):
-                at = np.flatnonzero(score + size * self.spans[node] >= least)
-                scores = np.rint(self.members[node][at] @ query)
-                ids = self.ids[node][at]
-                worth = scores >= least
-                for s, i in zip(scores[worth].tolist(), ids[worth].tolist()):
-                    if i == own:
-                        continue
-                    if len(best) < k:
-                        heapq.heappush(best, (int(s), -i))
-                    elif (s, -i) > best[0]:
-                        heapq.heapreplace(best, (int(s), -i))
+                score_leaf(node, rows, need)
                 continue
             inner = self.children[node]
-            inner = inner[score + size * (self.to_parent[inner] + self.radius[inner]) >= least]
-            scores = self.centre[inner] @ query
-            for b, i, s in zip((scores + size * self.radius[inner]).tolist(), inner.tolist(), scores.tolist()):
-                if b >= least:
-                    heapq.heappush(heap, (-b, i, s))
-        return sorted(((s, -i) for s, i in best), key=lambda x: (-x[0], x[1]))
+            inner = inner[self.to_parent[inner] + self.radius[inner] >= need]
+            scores = queries[rows] @ self.centre[inner].T
+            todo += [(i, rows, scores[:, c]) for c, i in enumerate(inner)]
+        return best, best_ids
 
 
 def nearest(
@@ -132,12 +154,13 @@ def nearest(
     tree = saved(points.groupBy("size", F.col("part").alias("block")).applyInPandas(built, f"{page}, size int, block int"), "pages")
 
     def searched(key: tuple, rows: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(pages):
-            tree = Tree(pages)
-            for own, query in zip(rows["vec_id"].tolist(), stacked(rows["vector"])):
-                found += [(own, i, s) for s, i in tree.search(query, own, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        if not len(rows) or not len(pages):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own = rows["vec_id"].to_numpy()
+        scores, ids = Tree(pages).search(stacked(rows["vector"]), own, k)
+        query, place = np.nonzero(scores > -np.inf)
+        return pd.DataFrame({
+            "query_id": own[query], "vec_id": ids[query, place], "score": [int(s) for s in scores[query, place].tolist()]})
 
     each = lambda parts, name: parts.select("size", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(name))
     key = ["size", "part", "block"]

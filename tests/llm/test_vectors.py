@@ -89,3 +89,35 @@ def test_few_pairs_of_a_chunk_are_looked_at_closely(monkeypatch):
         found = pd.concat([vector_links.link_chunks(left, right, block, 0.9, step=104) for block in range(vector_links.BLOCKS)])
         assert found.groupby("vec_id")["links"].sum().to_dict() == {i: n for i, n in zip(rows["vec_id"], want) if n}
         assert sum(closely) < 0.02 * len(points) ** 2
+
+
+def test_queries_go_through_a_tree_together():
+    """Made-up vectors with repeated ids, copies and zeros; some lists stay short."""
+    points = np.floor(256 * made_up(1500))
+    points[40:60], points[60:70] = points[7], 0
+    ids = np.random.default_rng(3).permutation(len(points))
+    ids[100:103] = ids[0]
+    asked = np.arange(0, len(points), 7)
+    for rows, queries in ((np.arange(len(points)), asked), (np.arange(4), np.arange(4))):
+        tree = metric_tree.Tree(metric_tree.build_pages(ids[rows], points[rows]))
+        scores, found = tree.search(points[queries], ids[queries], 5)
+        for q, some, own in zip(queries, scores, found):
+            every = points[rows] @ points[q]
+            want = [i for i in np.lexsort((ids[rows], -every)) if ids[i] != ids[q]][:5]
+            assert some[:len(want)].tolist() == every[want].tolist() and own[:len(want)].tolist() == ids[want].tolist()
+            assert (some[len(want):] == -np.inf).all()
+
+
+def test_pages_that_cannot_help_stay_closed():
+    class Opened(list):
+        def __getitem__(self, at):
+            opened.append(at)
+            return super().__getitem__(at)
+
+    rng, opened = np.random.default_rng(2), []
+    points = np.repeat(rng.standard_normal((40, 16)), 200, axis=0) + 0.01 * rng.standard_normal((8000, 16))
+    tree = metric_tree.Tree(metric_tree.build_pages(np.arange(8000), np.floor(256 * points)))
+    leaves = sum(len(i) > 0 for i in tree.ids)
+    tree.members = Opened(tree.members)
+    tree.search(np.floor(256 * points[:5]), np.arange(5), 5)
+    assert 0 < len(opened) < leaves / 4
