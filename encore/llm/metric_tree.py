op10_nearest_vectors: read the vectors once less

Symptom: Of the 527 CPU seconds a GB of op10_nearest_vectors, 390 were left in the JVM.
Evidence: The plan read and converted all vectors a third time, only to count the blocks whose pages were already saved.
Fix: The saved pages tell which blocks there are.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 281 -> 169 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.11 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8404 -> 615 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.08 GB, longest task 348 -> 12 s, peak JVM execution memory of a task 279 -> 279 MB; with hot keys, at 0.6 GB of input CPU 231 -> 185 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -143,7 +143,7 @@ def nearest(
         parts = own.groupBy("size").agg(F.ceil(F.count("*") / rows).cast("int").alias("parts"))
         return own.join(F.broadcast(parts), "size").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")), parts
 
-    points, blocks = blocked(vectors, BLOCK_ROWS)
+    points, _ = blocked(vectors, BLOCK_ROWS)
     asked, groups = blocked(queries, QUERY_ROWS)
     page = "node int, parent int, centre array<double>, radius double, to_parent double, ids array<long>, members array<double>, spans array<double>"
 
@@ -162,11 +162,13 @@ def nearest(
         return pd.DataFrame({
             "query_id": own[query], "vec_id": ids[query, place], "score": [int(s) for s in scores[query, place].tolist()]})
 
-    each = lambda parts, name: parts.select("size", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(name))
+    # The saved pages tell which blocks there are, without another look at all vectors.
+    blocks = tree.select("size", F.col("block").alias("block")).distinct()
+    parts = groups.select("size", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     key = ["size", "part", "block"]
     best = (
-        asked.join(F.broadcast(each(blocks, "block")), "size").groupBy(*key)
-        .cogroup(tree.join(F.broadcast(each(groups, "part")), "size").groupBy(*key))
+        asked.join(F.broadcast(blocks), "size").groupBy(*key)
+        .cogroup(tree.join(F.broadcast(parts), "size").groupBy(*key))
         .applyInPandas(searched, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

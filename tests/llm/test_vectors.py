@@ -121,3 +121,14 @@ def test_pages_that_cannot_help_stay_closed():
     tree.members = Opened(tree.members)
     tree.search(np.floor(256 * points[:5]), np.arange(5), 5)
     assert 0 < len(opened) < leaves / 4
+
+
+def test_saved_pages_tell_the_blocks(spark, tmp_path):
+    """All vectors are read to be counted and to be put into pages; the search itself reads the queries only."""
+    table(spark, made_up(300)).write.parquet(str(tmp_path / "vectors"))
+    vectors = spark.read.parquet(str(tmp_path / "vectors"))
+    found = metric_tree.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    plan = found._jdf.queryExecution().optimizedPlan()
+    reads = [line for line in plan.toString().splitlines() if "Relation" in line and "label" in line]
+    filters = [line for line in plan.toString().splitlines() if "Filter" in line and "% 50" in line]
+    assert len(reads) == len(filters) == 3
