explain_recommendations: leave a caller's own column named parts alone

Symptom: join_users, which explain_recommendations uses, dropped a column named parts from its tables.
Evidence: Only reading the code showed it; no job has such a column today.
Fix: The number of a heavy account's parts has a private name inside the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1794 -> 1618 s, shuffle 8.33 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.69 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 13802 -> 12429 s, shuffle 68.28 -> 40.21 GB, spill 14.78 -> 15.15 GB, read 13.73 -> 15.90 GB, longest task 388 -> 397 s, peak JVM execution memory of a task 1250 -> 1208 MB; with hot keys, at 1 GB of input CPU 1883 -> 1628 s, shuffle 8.36 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.72 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 461 -> 235 MB.

@@ -57,11 +57,12 @@ def join_users(rows: DataFrame, users: DataFrame, spread_by: list[str], parts: i
     each of them. ``parts`` is the number of tasks for every user, or the result of :func:`heavy_users`: then all others
     have one task and are not repeated.
     """
-    number = F.lit(parts) if isinstance(parts, int) else F.coalesce("parts", F.lit(1))
+    number = F.lit(parts) if isinstance(parts, int) else F.coalesce("_parts", F.lit(1))
     if not isinstance(parts, int):
-        rows, users = (x.join(F.broadcast(parts), USER, "left") for x in (rows, users))
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), number).cast("int")).drop("parts")
-    repeated = users.withColumn("_part", F.explode(F.sequence(F.lit(0), number - 1))).drop("parts")
+        heavy = F.broadcast(parts.withColumnRenamed("parts", "_parts"))
+        rows, users = (x.join(heavy, USER, "left") for x in (rows, users))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), number).cast("int")).drop("_parts")
+    repeated = users.withColumn("_part", F.explode(F.sequence(F.lit(0), number - 1))).drop("_parts")
     return dealt.join(repeated, [USER, "_part"]).drop("_part")
 
 

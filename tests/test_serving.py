@@ -239,11 +239,11 @@ def test_only_heavy_accounts_are_repeated(spark):
     rows = spark.range(1000).selectExpr("if(id < 600, 0, id) as user_id", "concat('t', id) as recording_msid")
     heavy = interactions.heavy_users(rows, shares=10)
     assert [tuple(r) for r in heavy.collect()] == [(0, 6)]
-    users = rows.select("user_id").distinct().withColumn("x", F.col("user_id") + 1)
+    users = rows.select("user_id").distinct().withColumn("parts", F.col("user_id") + 1)
     joined = interactions.join_users(rows, users, ["recording_msid"], heavy)
-    assert joined.where("x = user_id + 1").count() == 1000 == joined.distinct().count()
+    assert joined.where("parts = user_id + 1").count() == 1000 == joined.distinct().count()
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "sequence(0, (coalesce(parts" in plan
+    assert "sequence(0, (coalesce(_parts" in plan
 
 
 @pytest.mark.parametrize("saved", [False, True])
